@@ -162,26 +162,6 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, book_id,
 FROM expanded GROUP BY window_start, book_id
 """
 
-UPSERT_KPI_SQL = WINDOWED_LOAN_COUNTS_SQL.replace(
-    "\nSELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, book_id,\n"
-    "       count(*) AS loan_count, max(loan_ts) AS last_loan_ts\n"
-    "FROM expanded GROUP BY window_start, book_id\n",
-    """
-, counts AS (
-  SELECT book_id, count(*) AS loan_count, max(loan_ts) AS last_loan_ts
-  FROM expanded GROUP BY window_start, book_id
-), cands AS (
-  SELECT book_id, loan_count, last_loan_ts FROM kpi
-  UNION ALL SELECT book_id, loan_count, last_loan_ts FROM counts
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY book_id
-                               ORDER BY last_loan_ts DESC NULLS LAST, loan_count DESC NULLS LAST) AS r
-  FROM cands
-)
-SELECT book_id, loan_count, last_loan_ts FROM ranked WHERE r = 1
-""")
-
-
 def parse_loan_events(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct loan message, typed, with a reason when unusable."""
     return le.parse_loan_events(Library(spark, root).loan_messages)
@@ -235,10 +215,3 @@ def orphan_loan_messages(spark: SparkSession, root: str) -> DataFrame:
 def event_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Daily lateness of loan events against broker arrival."""
     return le.event_lateness_profile(Library(spark, root).loan_messages)
-
-
-def merged_kpi(spark: SparkSession, root: str) -> DataFrame:
-    """The KPI table merged with the window counts of the whole loan topic."""
-    lib = Library(spark, root)
-    counts = w.window_loan_counts(le.accepted_loan_events(lib.loan_messages))
-    return w.merge_kpi(lib.kpi, counts)
