@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.time import utc_day
 from shelfmark.functions.json_fields import is_json_object, json_id, parse_payload, payload_text
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -114,7 +115,7 @@ def event_lateness_profile(messages: DataFrame, late_after_seconds: int = 300) -
     lag_micros = F.unix_micros("arrival_ts") - F.unix_micros("loan_ts")
     lag = F.floor(lag_micros / F.lit(1_000_000)).cast("bigint")
     return (
-        events.select(F.to_date("arrival_ts").alias("day"), lag.alias("lag"))
+        events.select(utc_day(F.col("arrival_ts")).alias("day"), lag.alias("lag"))
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("event_count"),
              F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_count"),

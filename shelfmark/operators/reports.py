@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import matches_anywhere
+from shelfmark.functions.time import utc_day
 
 LISTING_COLUMNS = ["book_id", "isbn", "title", "publishing_year", "language",
                    "author_first_name", "author_last_name"]
@@ -173,7 +174,7 @@ def never_loaned_books(books: DataFrame, loans: DataFrame) -> DataFrame:
 
 def daily_loans(loans: DataFrame) -> DataFrame:
     """Per UTC day with loans: loans, distinct borrowers and distinct books."""
-    return (loans.groupBy(F.to_date("loan_ts").alias("day"))
+    return (loans.groupBy(utc_day(F.col("loan_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("loan_count"),
                  F.count_distinct("user_id").alias("user_count"),
                  F.count_distinct("book_id").alias("book_count")))
