@@ -75,11 +75,13 @@ def parse_loan_events(messages: DataFrame) -> DataFrame:
 def accepted_loan_events(messages: DataFrame) -> DataFrame:
     """Usable loan events: one per distinct message, rejected ones filtered out.
 
-    The filter runs before the collapse so only accepted rows shuffle.
+    The reject filter sits above the collapse on purpose: a filter below it
+    would be pushed into the decoding projection and re-evaluate the JSON
+    parse there; above the aggregate each payload is parsed once.
     Columns: msg_partition, msg_offset, arrival_ts, user_id, book_id, loan_ts.
     """
-    decoded = decode_loan_messages(messages).where(F.col("reject_reason").isNull())
-    return collapse_redeliveries(decoded.drop("reject_reason"))
+    collapsed = collapse_redeliveries(decode_loan_messages(messages))
+    return collapsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def loan_message_quality(messages: DataFrame) -> DataFrame:
