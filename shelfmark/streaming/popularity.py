@@ -121,6 +121,26 @@ def run_popularity(spark: SparkSession, messages: DataFrame, out_root: str,
     return main, rejects
 
 
+def console_sink(counts: DataFrame, trigger: dict | None = None):
+    """Print changed window counts every trigger, untruncated (for operators)."""
+    return (counts.writeStream.outputMode("update").format("console")
+            .option("truncate", "false")
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start())
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Window rows the last micro-batches dropped as too late, from query progress."""
+    dropped = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else \
+                progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) \
+                else op.numRowsDroppedByWatermark
+            dropped += int(value or 0)
+    return dropped
+
+
 def final_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest count of every (window, book) the job emitted.
 
