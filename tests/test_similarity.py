@@ -102,6 +102,20 @@ def test_pruned_top_k_equals_brute_force(spark, root, light_df):
     assert_same(out, root, recommend.TOP_SIMILAR_BOOKS_SQL)
 
 
+@pytest.mark.parametrize("light_df", [1, 3, 128])
+def test_pruned_higher_ids_equals_brute_force(spark, root, light_df):
+    """The higher-ids rule on the pruned path equals the brute-force ranking."""
+    books = Library(spark, root).books
+    seeds = books.select(F.col("book_id").alias("seed")).distinct()
+    top = s.top_similar(s.unit_vectors(books), books.select("book_id"), seeds, 4,
+                        light_df=light_df, higher_ids_only=True)
+    out = top.select(F.col("seed").alias("book_id"), "rank",
+                     F.col("book_id").alias("similar_book_id"), "score")
+    sql = recommend.TOP_SIMILAR_BOOKS_SQL.replace("ON x.book_id <> y.book_id",
+                                                  "ON y.book_id > x.book_id")
+    assert_same(out, root, sql)
+
+
 def test_no_book_recommends_itself(spark):
     books = Library(spark, os.path.join(data_dir(), "sf0.001")).books
     top = recommend.top_similar_books(spark, os.path.join(data_dir(), "sf0.001"))
