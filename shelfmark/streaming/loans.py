@@ -24,16 +24,7 @@ from shelfmark.operators import similarity as s
 from shelfmark.plans.recommend import TOP_K
 from shelfmark.operators import reports as r
 from shelfmark.sources.versioned import path_exists, write_batch_partition
-
-
-def _new_events(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str,
-                done_dir: str) -> DataFrame:
-    events = le.accepted_loan_events(batch)
-    done = os.path.join(out_root, done_dir)
-    if path_exists(spark, done):
-        earlier = spark.read.parquet(done).where(F.col("batch_id") < batch_id)
-        events = events.join(earlier.select(*le.MESSAGE_KEY), le.MESSAGE_KEY, "left_anti")
-    return events
+from shelfmark.streaming.redelivery import drop_processed
 
 
 def run_enrichment(spark: SparkSession, messages: DataFrame, books: DataFrame,
@@ -42,10 +33,15 @@ def run_enrichment(spark: SparkSession, messages: DataFrame, books: DataFrame,
     """Start the enrichment job; output under ``out_root/enriched``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = _new_events(spark, batch, batch_id, out_root, "enriched")
-        enriched = le.enrich_loan_events(events, books, members)
-        write_batch_partition(enriched.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                              os.path.join(out_root, "enriched"))
+        events = drop_processed(spark, le.accepted_loan_events(batch),
+                                os.path.join(out_root, "enriched"), batch_id).persist()
+        try:
+            arrivals = events.select(*le.MESSAGE_KEY, "arrival_ts")
+            enriched = le.enrich_loan_events(events, books, members).join(arrivals, le.MESSAGE_KEY)
+            write_batch_partition(enriched.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                                  os.path.join(out_root, "enriched"))
+        finally:
+            events.unpersist()
 
     query = (messages.writeStream.foreachBatch(write)
              .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "enrich"))
