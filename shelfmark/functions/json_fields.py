@@ -2,12 +2,13 @@
 
 Topic payloads are UTF-8 JSON written by several producers: ids arrive as
 JSON integers or as digit strings, keys come in any order, extra fields may
-be huge, and some payloads are not JSON objects at all.  The payload is
-parsed once into a ``VARIANT`` (``try_parse_json``), which keeps the JSON
-type of every field, so a JSON integer and a digit string can both be
-accepted while ``5.0``, ``1e3``, ``true``, ``null`` and out-of-range numbers
-are refused.  Everything stays a built-in expression inside whole-stage
-code generation.
+be huge, and some payloads are not JSON objects at all.  Payloads are read
+with ``from_json`` and a fixed schema whose fields are ``VARIANT``: the
+parser skips fields it does not need, a payload that is not a JSON object
+lands in the corrupt-record column, and each wanted field keeps its JSON
+type.  So a JSON integer and a digit string can both be accepted while
+``5.0``, ``1e3``, ``true``, ``null`` and out-of-range numbers are refused.
+Everything stays a built-in expression inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON insignificant white space, then an opening brace: the payload is an object.
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_CORRUPT = "_corrupt_record"
 _DIGITS = r"^[0-9]+$"
 
 
@@ -25,23 +25,25 @@ def payload_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def parse_payload(text: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+def parse_fields(text: Column, names: list[str]) -> Column:
+    """The payload parsed with a fixed schema: one VARIANT field per name.
 
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the payload is valid JSON whose top-level value is an object."""
-    return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))
+    The struct is null for a null or empty payload; its corrupt-record field
+    holds the text when the payload is not a JSON object.
+    """
+    fields = ", ".join(f"`{n}` VARIANT" for n in names)
+    return F.from_json(text, f"{fields}, `{_CORRUPT}` STRING",
+                       {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
 
 
-def _field(parsed: Column, name: str) -> Column:
-    return F.variant_get(parsed, f"$.{name}", "variant")
+def is_json_object(parsed: Column) -> Column:
+    """True when the payload parsed as a JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
 
 
 def json_type(parsed: Column, name: str) -> Column:
-    """The JSON type of field ``name`` as Spark names it (BIGINT, STRING ...)."""
-    return F.schema_of_variant(_field(parsed, name))
+    """The JSON type of field ``name`` as Spark names it (BIGINT, STRING, VOID ...)."""
+    return F.schema_of_variant(parsed[name])
 
 
 def json_id(parsed: Column, name: str) -> Column:
@@ -51,10 +53,11 @@ def json_id(parsed: Column, name: str) -> Column:
     digits only whose value fits a bigint.  Fractions, exponents, booleans,
     nulls, signs inside strings and absent fields give null.
     """
-    kind = json_type(parsed, name)
-    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
+    value = parsed[name]
+    kind = F.schema_of_variant(value)
+    as_text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(kind == "BIGINT", F.try_variant_get(parsed, f"$.{name}", "bigint"))
+        F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
         .when((kind == "STRING") & as_text.rlike(_DIGITS), as_text.try_cast("bigint"))
     )
 
@@ -62,4 +65,4 @@ def json_id(parsed: Column, name: str) -> Column:
 def json_string(parsed: Column, name: str) -> Column:
     """Field ``name`` when it is a JSON string, else null (numbers included)."""
     return F.when(json_type(parsed, name) == "STRING",
-                  F.try_variant_get(parsed, f"$.{name}", "string"))
+                  F.try_variant_get(parsed[name], "$", "string"))

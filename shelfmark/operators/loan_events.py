@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.time import utc_day
-from shelfmark.functions.json_fields import is_json_object, json_id, parse_payload, payload_text
+from shelfmark.functions.json_fields import is_json_object, json_id, parse_fields, payload_text
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["arrival_ts", "msg_partition", "msg_offset"]
@@ -38,10 +38,10 @@ def decode_loan_messages(messages: DataFrame) -> DataFrame:
     'no_user', 'no_book', 'no_time' that applies, null when accepted.
     """
     text = payload_text(F.col("msg_value"))
-    parsed = parse_payload(text)
+    parsed = parse_fields(text, ["user_id", "book_id", "timestamp"])
     decoded = messages.select(
         "msg_partition", "msg_offset", "arrival_ts",
-        is_json_object(text, parsed).alias("_object"),
+        is_json_object(parsed).alias("_object"),
         json_id(parsed, "user_id").alias("user_id"),
         json_id(parsed, "book_id").alias("book_id"),
         _loan_time(json_id(parsed, "timestamp")).alias("loan_ts"),
