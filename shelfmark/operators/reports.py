@@ -215,3 +215,20 @@ def stale_recommendations(loans: DataFrame, recommendation_log: DataFrame) -> Da
     joined = last_loan.join(last_rec, "user_id", "left")
     return joined.where(F.col("last_recommended_ts").isNull()
                         | (F.col("last_recommended_ts") < F.col("last_loan_ts")))
+
+
+def recommendation_hit_rate(recommendation_log: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per recommendation run: rows recommended, rows whose member borrowed
+    the recommended book after the run, and their share.
+
+    Loans are first reduced to the latest loan per (member, book), so a
+    member who borrows one book many times meets each recommendation once.
+    """
+    latest = loans.groupBy("user_id", "book_id").agg(F.max("loan_ts").alias("latest_loan_ts"))
+    joined = (recommendation_log.select("user_id", "book_id", "created_ts")
+              .join(latest, ["user_id", "book_id"], "left"))
+    hit = F.coalesce(F.col("latest_loan_ts") > F.col("created_ts"), F.lit(False))
+    return (joined.groupBy("created_ts")
+            .agg(F.count(F.lit(1)).alias("recommended"),
+                 F.count(F.when(hit, 1)).alias("borrowed_after"))
+            .withColumn("hit_rate", F.col("borrowed_after") / F.col("recommended")))

@@ -177,6 +177,17 @@ SELECT (SELECT max(book_id) FROM books) + row_number() OVER (ORDER BY ok.line_no
 FROM ok JOIN judged j USING (isbn)
 """
 
+PROVIDER_TITLE_CONFLICTS_SQL = "WITH nothing AS (SELECT 1)" + BEST_RECORDS_SQL + """
+, spread AS (
+  SELECT isbn, count(DISTINCT provider) AS provider_count, count(DISTINCT title) AS title_count
+  FROM provider_records WHERE title IS NOT NULL AND title <> '' GROUP BY isbn
+  HAVING count(DISTINCT title) >= 2
+)
+SELECT s.isbn, s.provider_count, s.title_count, b.provider AS chosen_provider,
+       b.title AS chosen_title
+FROM spread s JOIN best b USING (isbn)
+"""
+
 
 def parse_isbn_events(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct ISBN message with its cleaned ISBN or a reject reason."""
@@ -353,3 +364,8 @@ def bulk_isbn_load(spark: SparkSession, root: str) -> DataFrame:
     lib = Library(spark, root)
     return load_isbn_file(spark, lib.isbn_lines, lib.provider_records, lib.books,
                           run_dir(spark, "bulk-isbn-load"))
+
+
+def provider_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs on which the metadata providers disagree about the title."""
+    return c.provider_title_conflicts(Library(spark, root).provider_records)

@@ -141,6 +141,15 @@ FROM ll LEFT JOIN lr USING (user_id)
 WHERE lr.last_recommended_ts IS NULL OR lr.last_recommended_ts < ll.last_loan_ts
 """
 
+RECOMMENDATION_HIT_RATE_SQL = """
+WITH latest AS (SELECT user_id, book_id, max(loan_ts) AS latest_loan_ts FROM loans GROUP BY 1, 2)
+SELECT r.created_ts, count(*) AS recommended,
+       count(*) FILTER (WHERE l.latest_loan_ts > r.created_ts) AS borrowed_after,
+       count(*) FILTER (WHERE l.latest_loan_ts > r.created_ts) / count(*) AS hit_rate
+FROM recommendation_log r LEFT JOIN latest l USING (user_id, book_id)
+GROUP BY r.created_ts
+"""
+
 
 def list_books(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue listing with book ids."""
@@ -270,3 +279,9 @@ def stale_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Members whose recommendations predate their latest loan."""
     lib = Library(spark, root)
     return r.stale_recommendations(lib.loans, lib.recommendation_log)
+
+
+def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each run's recommendations that members borrowed afterwards."""
+    lib = Library(spark, root)
+    return r.recommendation_hit_rate(lib.recommendation_log, lib.loans)

@@ -13,7 +13,8 @@ from tests.oracle import assert_same
 QUERIES = [
     (catalog, ["parse_isbn_events", "clean_isbn_lines", "resolve_metadata", "shape_book_records",
                "validate_books", "new_books_only", "ingest_reject_summary", "provider_hit_counts",
-               "orphan_references", "cascade_delete", "bulk_isbn_load"]),
+               "orphan_references", "cascade_delete", "bulk_isbn_load",
+               "provider_title_conflicts"]),
     (loan_topic, ["parse_loan_events", "loan_message_quality", "windowed_loan_counts",
                   "tumbling_loan_counts", "late_loan_drops", "top_books_per_window",
                   "peak_window_per_book", "orphan_loan_messages", "event_lateness_profile"]),
@@ -24,7 +25,8 @@ QUERIES = [
               "library_totals", "count_distinct_ledger_rows", "loans_per_book",
               "top_loaned_books", "top_kpi", "latest_recommendations", "top_readers",
               "loans_per_language", "author_loan_counts", "never_loaned_books", "daily_loans",
-              "loans_per_user", "last_loan_per_user", "stale_recommendations"]),
+              "loans_per_user", "last_loan_per_user", "stale_recommendations",
+              "recommendation_hit_rate"]),
     (recommend, ["book_tokens", "term_frequencies", "document_frequency", "tfidf_weights",
                  "normalized_weights", "pairwise_cosine", "top_similar_books",
                  "recommendation_refresh", "recommend_higher_ids_only"]),
