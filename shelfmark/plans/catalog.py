@@ -19,7 +19,7 @@ from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
 from shelfmark.sources.versioned import VersionedTable
 
-# ISBN messages decoded in plain SQL, shared by the reference queries below.
+# ISBN messages decoded in plain SQL, shared by the statements below.
 PARSED_ISBN_EVENTS_SQL = """
 WITH raw AS (
   SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, arrival_ts,
@@ -70,7 +70,7 @@ BEST_RECORDS_SQL = """
          END AS author_first_name,
          list_filter(string_split(authors[1], ' '), lambda x: x <> '')[-1] AS author_last_name
   FROM best
-), judged AS (
+), vetted AS (
   SELECT *,
     CASE WHEN title IS NULL OR title = '' THEN 'no_title'
          WHEN authors IS NULL OR len(authors) = 0 THEN 'no_author'
@@ -92,7 +92,7 @@ SELECT isbn, title, publishing_year, language, author_first_name, author_last_na
 
 VALIDATE_BOOKS_SQL = "WITH nothing AS (SELECT 1)" + BEST_RECORDS_SQL + """
 SELECT isbn, title, publishing_year, language, author_first_name, author_last_name, reject_reason
-FROM judged
+FROM vetted
 """
 
 NEW_BOOKS_ONLY_SQL = PARSED_ISBN_EVENTS_SQL + """
@@ -112,7 +112,7 @@ INGEST_REJECT_SUMMARY_SQL = PARSED_ISBN_EVENTS_SQL + BEST_RECORDS_SQL + """
          EXISTS (SELECT 1 FROM books k WHERE k.isbn = p.isbn) AS in_catalogue,
          row_number() OVER (PARTITION BY p.isbn ORDER BY p.arrival_ts, p.msg_partition, p.msg_offset)
            AS nth
-  FROM parsed p LEFT JOIN judged j USING (isbn)
+  FROM parsed p LEFT JOIN vetted j USING (isbn)
 )
 SELECT CASE WHEN reject_reason IS NOT NULL THEN reject_reason
             WHEN provider IS NULL THEN 'no_provider'
@@ -168,13 +168,13 @@ BULK_ISBN_LOAD_SQL = "WITH nothing AS (SELECT 1)" + BEST_RECORDS_SQL + """
   SELECT line_no, regexp_replace(line, '[\\s\\-]', '', 'g') AS isbn FROM isbn_lines
   WHERE regexp_replace(line, '[\\s\\-]', '', 'g') <> ''
 ), ok AS (
-  SELECT l.isbn, min(l.line_no) AS line_no FROM lines l JOIN judged j USING (isbn)
+  SELECT l.isbn, min(l.line_no) AS line_no FROM lines l JOIN vetted j USING (isbn)
   WHERE j.reject_reason IS NULL AND NOT EXISTS (SELECT 1 FROM books k WHERE k.isbn = l.isbn)
   GROUP BY l.isbn
 )
 SELECT (SELECT max(book_id) FROM books) + row_number() OVER (ORDER BY ok.line_no) AS book_id,
        j.isbn, j.title, j.publishing_year, j.language, j.author_first_name, j.author_last_name
-FROM ok JOIN judged j USING (isbn)
+FROM ok JOIN vetted j USING (isbn)
 """
 
 PROVIDER_TITLE_CONFLICTS_SQL = "WITH nothing AS (SELECT 1)" + BEST_RECORDS_SQL + """

@@ -13,7 +13,7 @@ from shelfmark.operators import loan_events as le
 from shelfmark.operators import windows as w
 from shelfmark.sources.tables import Library
 
-# Accepted loan events in plain SQL, shared by the reference queries below.
+# Accepted loan events in plain SQL, shared by the statements below.
 ACCEPTED_LOAN_EVENTS_SQL = """
 WITH raw AS (
   SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, arrival_ts,
