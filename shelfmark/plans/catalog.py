@@ -230,9 +230,10 @@ def ingest_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     unusable = (parsed.where(F.col("reject_reason").isNotNull())
                 .groupBy(F.col("reject_reason").alias("outcome"))
                 .agg(F.count(F.lit(1)).alias("message_count")))
-    usable = parsed.where(F.col("reject_reason").isNull()).select("isbn")
-    outcomes = c.ingest_outcomes(usable, lib.provider_records, lib.books)
-    return unusable.unionByName(c.outcome_summary(outcomes))
+    per_isbn = (parsed.where(F.col("reject_reason").isNull())
+                .groupBy("isbn").agg(F.count(F.lit(1)).alias("n")))
+    outcomes = c.ingest_outcomes(per_isbn, lib.provider_records, lib.books)
+    return unusable.unionByName(c.outcome_summary(outcomes.select("isbn", "n", "outcome")))
 
 
 def provider_hit_counts(spark: SparkSession, root: str) -> DataFrame:
