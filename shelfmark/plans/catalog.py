@@ -1,9 +1,11 @@
 """Catalogue queries and jobs: ISBN topic and list file to book rows.
 
 Each query takes a Spark session and a library folder.  Jobs that change
-tables (``bulk_isbn_load``, ``cascade_delete``) write new table versions
-into a fresh folder under the session's shared folder and return what they
-wrote.  The SQL constants state the results in plain SQL (DuckDB dialect).
+tables write into a fresh folder under the session's shared folder and
+return what they wrote: ``bulk_isbn_load`` appends only the new catalogue
+rows (one partition per load), ``cascade_delete`` writes new complete
+versions of the tables it filters.  The SQL constants state the results in
+plain SQL (DuckDB dialect).
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from shelfmark.operators import catalog as c
 from shelfmark.operators.ordering import assign_ids
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.versioned import VersionedTable, path_exists, write_batch_partition
 
 # ISBN messages decoded in plain SQL, shared by the statements below.
 PARSED_ISBN_EVENTS_SQL = """
@@ -341,23 +343,42 @@ def max_book_id(books: DataFrame) -> int:
     return int(row.m) if row and row.m is not None else 0
 
 
+def current_catalogue(spark: SparkSession, base_books: DataFrame, out_root: str,
+                      before_batch: int | None = None) -> DataFrame:
+    """Base books plus the books appended under ``out_root`` (before ``before_batch``)."""
+    added_path = os.path.join(out_root, "books_added")
+    books = base_books.select(*c.BOOK_COLUMNS)
+    if path_exists(spark, added_path):
+        added = spark.read.parquet(added_path)
+        if before_batch is not None:
+            added = added.where(F.col("batch_id") < before_batch)
+        books = books.unionByName(added.select(*c.BOOK_COLUMNS))
+    return books
+
+
 def load_isbn_file(spark: SparkSession, lines: DataFrame, providers: DataFrame,
                    books: DataFrame, out_root: str) -> DataFrame:
     """Bulk catalogue load from ISBN list lines.
 
-    Writes under ``out_root``: ``books`` (a new version: old rows plus the
-    admitted ones), ``accepted`` and ``refused_lines`` (``line_no``, ``isbn``,
-    ``reject_reason``).  Returns the admitted book rows as written.
+    Only new rows are written: ``books_added`` under ``out_root`` gets one
+    partition per load (the catalogue is the base table plus these
+    partitions), and ``refused_lines`` the refused lines with ``line_no``,
+    ``isbn`` and ``reject_reason``.  Books appended by earlier loads count
+    as catalogue entries.  Returns the admitted book rows as written.
     """
+    added_path = os.path.join(out_root, "books_added")
+    run = 1
+    if path_exists(spark, added_path):
+        run = int(spark.read.parquet(added_path).agg(F.max("batch_id")).first()[0] or 0) + 1
+    catalogue = current_catalogue(spark, books, out_root)
     cleaned = c.clean_isbn_lines(lines)
-    accepted, refused = admit_books(cleaned, providers, books, ["line_no"], max_book_id(books))
-    accepted_path = os.path.join(out_root, "accepted")
-    accepted.select(*c.BOOK_COLUMNS, "line_no").write.mode("errorifexists").parquet(accepted_path)
-    written = spark.read.parquet(accepted_path)
-    refused.write.mode("errorifexists").parquet(os.path.join(out_root, "refused_lines"))
-    VersionedTable(spark, os.path.join(out_root, "books")).write(
-        books.select(*c.BOOK_COLUMNS).unionByName(written.select(*c.BOOK_COLUMNS)))
-    return written.select(*c.BOOK_COLUMNS)
+    accepted, refused = admit_books(cleaned, providers, catalogue, ["line_no"],
+                                    max_book_id(catalogue))
+    tag = F.lit(run).cast("bigint").alias("batch_id")
+    write_batch_partition(accepted.select(*c.BOOK_COLUMNS, "line_no", tag), added_path)
+    write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused_lines"))
+    return (spark.read.parquet(added_path).where(F.col("batch_id") == run)
+            .select(*c.BOOK_COLUMNS))
 
 
 def bulk_isbn_load(spark: SparkSession, root: str) -> DataFrame:

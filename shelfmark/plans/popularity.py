@@ -19,7 +19,8 @@ from shelfmark.operators.ordering import assign_ids
 from shelfmark.plans.loan_topic import ACCEPTED_LOAN_EVENTS_SQL
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import VersionedTable, path_exists
+from shelfmark.sources.versioned import VersionedTable, path_exists, write_batch_partition
+from shelfmark.streaming.redelivery import drop_processed
 
 LEDGER_WINDOW_COUNTS_SQL = """
 WITH expanded AS (
@@ -118,43 +119,57 @@ def upsert_kpi(spark: SparkSession, root: str) -> DataFrame:
                                  os.path.join(run_dir(spark, "upsert-kpi"), "kpi"))
 
 
+LEDGER_COLUMNS = ["loan_id", "loan_ts", "book_id", "user_id"]
+
+
+def current_ledger(spark: SparkSession, base_loans: DataFrame, out_root: str) -> DataFrame:
+    """The base ledger plus every loan the ingestion runs under ``out_root`` appended."""
+    added = os.path.join(out_root, "loans_added")
+    ledger = base_loans.select(*LEDGER_COLUMNS)
+    if path_exists(spark, added):
+        ledger = ledger.unionByName(spark.read.parquet(added).select(*LEDGER_COLUMNS))
+    return ledger
+
+
+def _next_run(spark: SparkSession, folder: str) -> int:
+    if not path_exists(spark, folder):
+        return 1
+    runs = spark.read.parquet(folder).agg(F.max("batch_id").alias("m")).first().m
+    return int(runs or 0) + 1
+
+
 def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, books: DataFrame,
                  members: DataFrame, out_root: str) -> DataFrame:
     """Append loan events from the topic to the ledger.
 
     Accepted events naming a known book and member become loans with new
     ids above every existing id, increasing with (loan_ts, msg_partition,
-    msg_offset).  Written under ``out_root``: ``loans`` (a new complete
-    version), ``ingested`` (message key to loan id, one folder per run),
-    and ``refused`` (rejected messages and orphans with a reason).  Messages
-    already in ``ingested`` are skipped, so a re-run adds no loan twice.
-    Returns the loans added by this run.
+    msg_offset).  Only the new rows are written: ``loans_added`` under
+    ``out_root`` holds one partition per run (message key, arrival time and
+    the loan), so the ledger is the base table plus these partitions and no
+    run copies it.  ``refused`` holds rejected messages and orphans with a
+    reason.  Messages an earlier run already appended are skipped, so a
+    re-run adds no loan twice.  Returns the loans added by this run.
     """
+    added_dir = os.path.join(out_root, "loans_added")
+    run = _next_run(spark, added_dir)
     parsed = le.parse_loan_events(messages)
-    ingested_dir = os.path.join(out_root, "ingested")
-    seen = (spark.read.parquet(ingested_dir).select(*le.MESSAGE_KEY)
-            if path_exists(spark, ingested_dir) else None)
     accepted = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    if seen is not None:
-        accepted = accepted.join(seen, le.MESSAGE_KEY, "left_anti")
+    accepted = drop_processed(spark, accepted, added_dir, run)
     flagged = le.flag_unknown_references(accepted, books, members)
-    fresh = flagged.where(F.col("reason").isNull()).drop("reason", "arrival_ts")
-    ledger = VersionedTable(spark, os.path.join(out_root, "loans"))
-    current = ledger.read() if ledger.versions() else loans
-    start = current.agg(F.max("loan_id").alias("m")).first().m or 0
+    fresh = flagged.where(F.col("reason").isNull()).drop("reason")
+    start = current_ledger(spark, loans, out_root).agg(F.max("loan_id").alias("m")).first().m or 0
     numbered = assign_ids(fresh, start, ["loan_ts", "msg_partition", "msg_offset"], "loan_id")
-    run_path = os.path.join(ingested_dir, f"run={len(ledger.versions()) + 1:06d}")
-    numbered.select(*le.MESSAGE_KEY, "loan_id", "loan_ts", "book_id", "user_id") \
-        .write.mode("errorifexists").parquet(run_path)
-    added = spark.read.parquet(run_path)
-    ledger.write(current.select("loan_id", "loan_ts", "book_id", "user_id")
-                 .unionByName(added.select("loan_id", "loan_ts", "book_id", "user_id")))
+    tag = F.lit(run).cast("bigint").alias("batch_id")
+    write_batch_partition(numbered.select(*le.MESSAGE_KEY, "arrival_ts", *LEDGER_COLUMNS, tag),
+                          added_dir)
     refused = (parsed.where(F.col("reject_reason").isNotNull())
                .select(*le.MESSAGE_KEY, F.col("reject_reason").alias("reason"))
                .unionByName(flagged.where(F.col("reason").isNotNull())
                             .select(*le.MESSAGE_KEY, "reason")))
-    refused.write.mode("overwrite").parquet(os.path.join(out_root, "refused"))
-    return added
+    write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused"))
+    return (spark.read.parquet(added_dir).where(F.col("batch_id") == run)
+            .select(*le.MESSAGE_KEY, *LEDGER_COLUMNS))
 
 
 def loan_ingest(spark: SparkSession, root: str) -> DataFrame:
