@@ -171,7 +171,9 @@ def refresh_recommendations(spark: SparkSession, loans: DataFrame, books: DataFr
     the recommendations as written.
     """
     recs = recommendations(loans, books, users=users)
-    batch_id = int(run_ts.replace(tzinfo=datetime.timezone.utc).timestamp())
+    if run_ts.tzinfo is None:
+        run_ts = run_ts.replace(tzinfo=datetime.timezone.utc)
+    batch_id = int(run_ts.timestamp())
     staged = os.path.join(out_root, "staged", f"batch_id={batch_id}")
     recs.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
@@ -191,7 +193,7 @@ def refresh_recommendations(spark: SparkSession, loans: DataFrame, books: DataFr
 def recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every member's recommendations into a fresh run folder."""
     lib = Library(spark, root)
-    run_ts = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0, tzinfo=None)
+    run_ts = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
     return refresh_recommendations(spark, lib.loans, lib.books,
                                    run_dir(spark, "recommendation-refresh"), run_ts)
 

@@ -71,7 +71,7 @@ def run_recommendation_stream(spark: SparkSession, messages: DataFrame, loans: D
         users = le.accepted_loan_events(batch).select("user_id").distinct()
         mine = last.join(users, "user_id", "left_semi")
         top = s.top_similar(vectors, all_books, mine.select("seed").distinct(), TOP_K)
-        now = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0, tzinfo=None)
+        now = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
         recs = (mine.join(top, "seed")
                 .select("user_id", "rank", F.col("seed").alias("seed_book_id"), "book_id", "score",
                         F.lit(now).cast("timestamp").alias("created_ts"),
