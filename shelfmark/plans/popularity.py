@@ -153,21 +153,26 @@ def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, boo
     """
     added_dir = os.path.join(out_root, "loans_added")
     run = _next_run(spark, added_dir)
-    parsed = le.parse_loan_events(messages)
-    accepted = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    accepted = drop_processed(spark, accepted, added_dir, run)
-    flagged = le.flag_unknown_references(accepted, books, members)
-    fresh = flagged.where(F.col("reason").isNull()).drop("reason")
-    start = current_ledger(spark, loans, out_root).agg(F.max("loan_id").alias("m")).first().m or 0
-    numbered = assign_ids(fresh, start, ["loan_ts", "msg_partition", "msg_offset"], "loan_id")
-    tag = F.lit(run).cast("bigint").alias("batch_id")
-    write_batch_partition(numbered.select(*le.MESSAGE_KEY, "arrival_ts", *LEDGER_COLUMNS, tag),
-                          added_dir)
-    refused = (parsed.where(F.col("reject_reason").isNotNull())
-               .select(*le.MESSAGE_KEY, F.col("reject_reason").alias("reason"))
-               .unionByName(flagged.where(F.col("reason").isNotNull())
-                            .select(*le.MESSAGE_KEY, "reason")))
-    write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused"))
+    # Decoded once and reused by the range check, the new loans and the refusals.
+    parsed = le.parse_loan_events(messages).persist()
+    try:
+        accepted = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+        accepted = drop_processed(spark, accepted, added_dir, run)
+        flagged = le.flag_unknown_references(accepted, books, members)
+        fresh = flagged.where(F.col("reason").isNull()).drop("reason")
+        start = (current_ledger(spark, loans, out_root).agg(F.max("loan_id").alias("m"))
+                 .first().m or 0)
+        numbered = assign_ids(fresh, start, ["loan_ts", "msg_partition", "msg_offset"], "loan_id")
+        tag = F.lit(run).cast("bigint").alias("batch_id")
+        write_batch_partition(numbered.select(*le.MESSAGE_KEY, "arrival_ts", *LEDGER_COLUMNS, tag),
+                              added_dir)
+        refused = (parsed.where(F.col("reject_reason").isNotNull())
+                   .select(*le.MESSAGE_KEY, F.col("reject_reason").alias("reason"))
+                   .unionByName(flagged.where(F.col("reason").isNotNull())
+                                .select(*le.MESSAGE_KEY, "reason")))
+        write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused"))
+    finally:
+        parsed.unpersist()
     return (spark.read.parquet(added_dir).where(F.col("batch_id") == run)
             .select(*le.MESSAGE_KEY, *LEDGER_COLUMNS))
 
