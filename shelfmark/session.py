@@ -87,6 +87,23 @@ def shared_dir(spark: SparkSession) -> str:
     return configured
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its
+    lineage cut.
+
+    The rows are persisted while the checkpoint is written, so the plan
+    runs once instead of once for the eager count and again for the write.
+    The persisted copy is released afterwards; the checkpoint files remain
+    and survive the loss of any executor.
+    """
+    shared_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
