@@ -19,7 +19,9 @@ from shelfmark.operators import catalog as c
 from shelfmark.operators.ordering import assign_ids
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import VersionedTable, path_exists, write_batch_partition
+from shelfmark.schemas import BOOKS_ADDED
+from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
+                                         write_batch_partition)
 
 # ISBN messages decoded in plain SQL, shared by the statements below.
 PARSED_ISBN_EVENTS_SQL = """
@@ -299,7 +301,7 @@ def cascade_delete_tables(spark: SparkSession, lib: Library, out_root: str) -> D
     for name, df in kept.items():
         source = getattr(lib, name)
         path = VersionedTable(spark, os.path.join(out_root, name)).write(df.select(*source.columns))
-        remaining = spark.read.parquet(path).count()
+        remaining = read_output(spark, path, source.schema).count()
         rows.append((name, source.count() - remaining, remaining))
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint, remaining_rows bigint")
 
@@ -349,7 +351,7 @@ def current_catalogue(spark: SparkSession, base_books: DataFrame, out_root: str,
     added_path = os.path.join(out_root, "books_added")
     books = base_books.select(*c.BOOK_COLUMNS)
     if path_exists(spark, added_path):
-        added = spark.read.parquet(added_path)
+        added = read_output(spark, added_path, BOOKS_ADDED)
         if before_batch is not None:
             added = added.where(F.col("batch_id") < before_batch)
         books = books.unionByName(added.select(*c.BOOK_COLUMNS))
@@ -369,7 +371,8 @@ def load_isbn_file(spark: SparkSession, lines: DataFrame, providers: DataFrame,
     added_path = os.path.join(out_root, "books_added")
     run = 1
     if path_exists(spark, added_path):
-        run = int(spark.read.parquet(added_path).agg(F.max("batch_id")).first()[0] or 0) + 1
+        run = int(read_output(spark, added_path, BOOKS_ADDED).agg(F.max("batch_id")).first()[0]
+                  or 0) + 1
     catalogue = current_catalogue(spark, books, out_root)
     cleaned = c.clean_isbn_lines(lines)
     accepted, refused = admit_books(cleaned, providers, catalogue, ["line_no"],
@@ -377,7 +380,7 @@ def load_isbn_file(spark: SparkSession, lines: DataFrame, providers: DataFrame,
     tag = F.lit(run).cast("bigint").alias("batch_id")
     write_batch_partition(accepted.select(*c.BOOK_COLUMNS, "line_no", tag), added_path)
     write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused_lines"))
-    return (spark.read.parquet(added_path).where(F.col("batch_id") == run)
+    return (read_output(spark, added_path, BOOKS_ADDED).where(F.col("batch_id") == run)
             .select(*c.BOOK_COLUMNS))
 
 

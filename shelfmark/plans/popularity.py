@@ -19,7 +19,9 @@ from shelfmark.operators.ordering import assign_ids
 from shelfmark.plans.loan_topic import ACCEPTED_LOAN_EVENTS_SQL
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import VersionedTable, path_exists, write_batch_partition
+from shelfmark.schemas import KPI, LOAN_MESSAGES_OUT, LOANS_ADDED, PROCESSED_KEYS
+from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
+                                         write_batch_partition)
 from shelfmark.streaming.redelivery import drop_processed
 
 LEDGER_WINDOW_COUNTS_SQL = """
@@ -94,7 +96,7 @@ def rebuild_kpi(spark: SparkSession, loans: DataFrame, kpi_base: str) -> DataFra
     kpi = w.kpi_from_counts(w.window_loan_counts(loans))
     table = VersionedTable(spark, kpi_base)
     table.write(kpi)
-    return table.read()
+    return table.read(KPI)
 
 
 def kpi_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +110,7 @@ def merge_counts_into_kpi(spark: SparkSession, kpi: DataFrame, counts: DataFrame
     """Write ``kpi`` merged with window ``counts`` as a new version under ``kpi_base``."""
     table = VersionedTable(spark, kpi_base)
     table.write(w.merge_kpi(kpi, counts))
-    return table.read()
+    return table.read(KPI)
 
 
 def upsert_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +129,14 @@ def current_ledger(spark: SparkSession, base_loans: DataFrame, out_root: str) ->
     added = os.path.join(out_root, "loans_added")
     ledger = base_loans.select(*LEDGER_COLUMNS)
     if path_exists(spark, added):
-        ledger = ledger.unionByName(spark.read.parquet(added).select(*LEDGER_COLUMNS))
+        ledger = ledger.unionByName(read_output(spark, added, LOANS_ADDED).select(*LEDGER_COLUMNS))
     return ledger
 
 
 def _next_run(spark: SparkSession, folder: str) -> int:
     if not path_exists(spark, folder):
         return 1
-    runs = spark.read.parquet(folder).agg(F.max("batch_id").alias("m")).first().m
+    runs = read_output(spark, folder, PROCESSED_KEYS).agg(F.max("batch_id").alias("m")).first().m
     return int(runs or 0) + 1
 
 
@@ -173,7 +175,7 @@ def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, boo
         write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused"))
     finally:
         parsed.unpersist()
-    return (spark.read.parquet(added_dir).where(F.col("batch_id") == run)
+    return (read_output(spark, added_dir, LOANS_ADDED).where(F.col("batch_id") == run)
             .select(*le.MESSAGE_KEY, *LEDGER_COLUMNS))
 
 
@@ -213,4 +215,4 @@ def publish_loan_events(spark: SparkSession, root: str) -> DataFrame:
     """Publish every ledger loan as a loan-topic message into a fresh folder."""
     out = os.path.join(run_dir(spark, "publish-loans"), "loan_topic")
     publish_events(loan_message_values(Library(spark, root).loans), out)
-    return spark.read.parquet(out)
+    return read_output(spark, out, LOAN_MESSAGES_OUT)

@@ -19,7 +19,8 @@ from shelfmark.operators import reports as r
 from shelfmark.operators import similarity as s
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import write_batch_partition
+from shelfmark.schemas import RECOMMENDATIONS
+from shelfmark.sources.versioned import read_output, write_batch_partition
 
 TOP_K = 4
 
@@ -176,7 +177,7 @@ def refresh_recommendations(spark: SparkSession, loans: DataFrame, books: DataFr
     batch_id = int(run_ts.timestamp())
     staged = os.path.join(out_root, "staged", f"batch_id={batch_id}")
     recs.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
+    written = read_output(spark, staged, RECOMMENDATIONS).drop("created_ts", "batch_id")
     created = F.lit(run_ts).cast("timestamp")
     write_batch_partition(
         written.select("book_id", "user_id", created.alias("created_ts"), "rank",

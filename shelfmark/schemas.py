@@ -111,6 +111,66 @@ SIMILARITY = _schema(
     ("score", DoubleType(), False),
 )
 
+# Outputs the jobs write and read back (partitioned by ``batch_id``).
+LOANS_ADDED = _schema(
+    ("msg_partition", IntegerType(), True),
+    ("msg_offset", LongType(), True),
+    ("arrival_ts", TimestampType(), True),
+    ("loan_id", LongType(), True),
+    ("loan_ts", TimestampType(), True),
+    ("book_id", LongType(), True),
+    ("user_id", LongType(), True),
+    ("batch_id", LongType(), True),
+)
+
+BOOKS_ADDED = StructType(list(BOOKS.fields) + [StructField("batch_id", LongType(), True)])
+
+PROCESSED_KEYS = _schema(
+    ("msg_partition", IntegerType(), True),
+    ("msg_offset", LongType(), True),
+    ("arrival_ts", TimestampType(), True),
+    ("batch_id", LongType(), True),
+)
+
+ENRICHED_LOANS = _schema(
+    ("msg_partition", IntegerType(), True),
+    ("msg_offset", LongType(), True),
+    ("loan_ts", TimestampType(), True),
+    ("book_id", LongType(), True),
+    ("user_id", LongType(), True),
+    ("isbn", StringType(), True),
+    ("title", StringType(), True),
+    ("author_first_name", StringType(), True),
+    ("author_last_name", StringType(), True),
+    ("user_name", StringType(), True),
+    ("arrival_ts", TimestampType(), True),
+    ("batch_id", LongType(), True),
+)
+
+WINDOW_COUNTS = _schema(
+    ("window_start", TimestampType(), True),
+    ("window_end", TimestampType(), True),
+    ("book_id", LongType(), True),
+    ("loan_count", LongType(), True),
+    ("last_loan_ts", TimestampType(), True),
+    ("batch_id", LongType(), True),
+)
+
+RECOMMENDATIONS = _schema(
+    ("user_id", LongType(), True),
+    ("rank", IntegerType(), True),
+    ("seed_book_id", LongType(), True),
+    ("book_id", LongType(), True),
+    ("score", DoubleType(), True),
+    ("created_ts", TimestampType(), True),
+    ("batch_id", LongType(), True),
+)
+
+LOAN_MESSAGES_OUT = _schema(
+    ("loan_id", LongType(), True),
+    ("value", StringType(), True),
+)
+
 TABLES = {
     "books": BOOKS,
     "members": MEMBERS,

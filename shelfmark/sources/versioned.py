@@ -30,6 +30,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output folder read with its known schema.
+
+    Empty when the folder is missing or no data file was written (an empty
+    input gives an output with no files, whose schema cannot be inferred).
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class VersionedTable:
     """A table whose every write is a new complete version."""
 
@@ -59,12 +70,15 @@ class VersionedTable:
         found = self.versions()
         return self.version_path(found[-1]) if found else None
 
-    def read(self) -> DataFrame:
-        """The newest complete version."""
+    def read(self, schema=None) -> DataFrame:
+        """The newest complete version (read with ``schema`` when given)."""
         path = self.latest_path()
         if path is None:
             raise FileNotFoundError(f"no complete version under {self.base}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
 
     def write(self, df: DataFrame) -> str:
         """Write ``df`` as the next version and return its path.

@@ -23,7 +23,8 @@ from shelfmark.operators import loan_events as le
 from shelfmark.operators import similarity as s
 from shelfmark.plans.recommend import TOP_K
 from shelfmark.operators import reports as r
-from shelfmark.sources.versioned import path_exists, write_batch_partition
+from shelfmark.schemas import RECOMMENDATIONS
+from shelfmark.sources.versioned import path_exists, read_output, write_batch_partition
 from shelfmark.streaming.redelivery import drop_processed
 
 
@@ -92,7 +93,7 @@ def latest_stream_recommendations(spark: SparkSession, out_root: str) -> DataFra
     if not path_exists(spark, path):
         return spark.createDataFrame(
             [], "user_id bigint, rank int, seed_book_id bigint, book_id bigint, score double")
-    log = spark.read.parquet(path)
+    log = read_output(spark, path, RECOMMENDATIONS)
     newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
     return (log.join(newest, ["user_id", "batch_id"])
             .select("user_id", "rank", "seed_book_id", "book_id", "score"))

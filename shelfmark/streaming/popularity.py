@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import loan_events as le
 from shelfmark.operators import windows as w
-from shelfmark.schemas import KPI
-from shelfmark.sources.versioned import VersionedTable, path_exists, write_batch_partition
+from shelfmark.schemas import KPI, WINDOW_COUNTS
+from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
+                                         write_batch_partition)
 
 
 @dataclass
@@ -80,7 +81,7 @@ def _sink(spark: SparkSession, paths: PopularityPaths, initial_kpi: DataFrame |
             write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                                   paths.archive)
             if kpi_table.versions():
-                current = kpi_table.read()
+                current = kpi_table.read(KPI)
             elif initial_kpi is not None:
                 current = initial_kpi
             else:
@@ -151,7 +152,7 @@ def final_counts(spark: SparkSession, out_root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "window_start timestamp, window_end timestamp, book_id bigint, "
                 "loan_count bigint, last_loan_ts timestamp")
-    return (spark.read.parquet(archive)
+    return (read_output(spark, archive, WINDOW_COUNTS)
             .groupBy("window_start", "window_end", "book_id")
             .agg(F.max("loan_count").alias("loan_count"), F.max("last_loan_ts").alias("last_loan_ts"))
             .select(*w.WINDOW_COUNT_COLUMNS))

@@ -42,3 +42,20 @@ def test_query_matches_sql(spark, root, module, name):
     df = getattr(module, name)(spark, root)
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same(df, root, sql)
+
+
+@pytest.fixture(scope="module")
+def empty_root(spark):
+    import tempfile
+
+    from shelfmark.sources.files import init_tables
+
+    folder = tempfile.mkdtemp(prefix="shelfmark-empty-")
+    init_tables(spark, folder)
+    return folder
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_query_runs_on_empty_library(spark, empty_root, module, name):
+    """Every query and job accepts a library whose tables are all empty."""
+    getattr(module, name)(spark, empty_root).write.format("noop").mode("overwrite").save()
