@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmark.operators.ordering import assign_ids, next_ids
 from shelfmark.plans import ledger, loan_topic, recommend
