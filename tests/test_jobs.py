@@ -40,3 +40,30 @@ def test_bulk_load_rerun_adds_nothing(spark):
     catalogue = current_catalogue(spark, lib.books, out)
     assert catalogue.count() == lib.books.count() + len(first)
     assert catalogue.select("book_id").distinct().count() == catalogue.count()
+
+
+def test_published_messages_parse_back(spark):
+    """Ledger loans published as topic messages decode to the same loans."""
+    from shelfmark.operators.loan_events import parse_loan_events
+    from shelfmark.plans.popularity import loan_message_values
+
+    lib = Library(spark, os.path.join(data_dir(), "odd"))
+    values = loan_message_values(lib.loans)
+    as_topic = values.select(F.col("loan_id").alias("msg_offset"),
+                             F.lit(0).alias("msg_partition"),
+                             F.current_timestamp().alias("arrival_ts"),
+                             F.lit(None).cast("binary").alias("msg_key"),
+                             F.col("value").cast("binary").alias("msg_value"))
+    back = parse_loan_events(as_topic)
+    assert back.where(F.col("reject_reason").isNotNull()).count() == 0
+    loans = lib.loans.select(F.col("loan_id").alias("msg_offset"), F.col("user_id").alias("u"),
+                             F.col("book_id").alias("b"),
+                             F.date_trunc("second", "loan_ts").alias("t"))
+    joined = back.join(loans, "msg_offset")
+    mismatched = joined.where((F.col("user_id") != F.col("u")) | (F.col("book_id") != F.col("b"))
+                              | (F.col("loan_ts") != F.col("t")))
+    assert joined.count() == loans.count()
+    assert mismatched.count() == 0
+    sample = values.first().value
+    assert sample.startswith('{"user_id": ') and ', "book_id": ' in sample \
+        and ', "timestamp": ' in sample
