@@ -67,3 +67,18 @@ def test_published_messages_parse_back(spark):
     sample = values.first().value
     assert sample.startswith('{"user_id": ') and ', "book_id": ' in sample \
         and ', "timestamp": ' in sample
+
+
+def test_late_drop_replay_does_not_depend_on_blocks(spark):
+    """The prefix maximum over arrival order gives the same drops for any block count."""
+    from shelfmark.operators.loan_events import accepted_loan_events
+    from shelfmark.operators.windows import late_loan_drops
+
+    lib = Library(spark, os.path.join(data_dir(), "odd"))
+    events = accepted_loan_events(lib.loan_messages)
+    results = []
+    for blocks in (1, 3, 17):
+        rows = late_loan_drops(spark, events, blocks=blocks).collect()
+        results.append(sorted(tuple(r) for r in rows))
+    assert results[0] == results[1] == results[2]
+    assert sum(r[4] for r in results[0]) > 0
