@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -23,22 +23,23 @@ def hash_range(hashed: Column, bits: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
 
 
-def numbered(df: DataFrame, group: str, hashed: str, tie: str, out: str, bits: int) -> DataFrame:
-    """Number the rows of each group from 0 in the order of a hash, without gaps.
+def running(df: DataFrame, group: list[str], hashed: str, tie: str, out: str, bits: int,
+            weight: Column | None = None) -> DataFrame:
+    """Sum of ``weight`` over the rows before each one in its group, in hash order.
 
-    A group may hold most of the table, so no task sorts a whole group: rows
-    are numbered within ranges of the hash, and each range starts where the
-    counts of the ranges before it end.  The table of counts has one row for
-    each group and range.  ``df`` must give the same rows each time it is read.
+    Without a weight this numbers each group's rows from 0 without gaps.  A
+    group may hold most of the table, so no task sorts a whole group: sums run
+    within ranges of the hash, and each range starts where the totals of the
+    ranges before it end.  The table of totals has one row for each group and
+    range.  ``df`` must give the same rows each time it is read.
     """
-    from pyspark.sql import Window
-
-    ranged = df.withColumn("_range", hash_range(F.col(hashed), bits))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
-              .select(group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(group, "_range").orderBy(hashed, tie)
-    return (ranged.withColumn("_place", F.row_number().over(within) - 1)
-            .join(starts, [group, "_range"])
-            .withColumn(out, F.col("_start") + F.col("_place"))
-            .drop("_range", "_place", "_start"))
+    ranged = df.withColumn("_range", hash_range(F.col(hashed), bits)).withColumn(
+        "_weight", F.lit(1).cast("long") if weight is None else weight)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*group, "_range").agg(F.sum("_weight").alias("_total"))
+              .select(*group, "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy(*group, "_range").orderBy(hashed, tie).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_before", F.coalesce(F.sum("_weight").over(within), F.lit(0)))
+            .join(starts, [*group, "_range"])
+            .withColumn(out, F.col("_start") + F.col("_before"))
+            .drop("_range", "_before", "_start", "_weight"))

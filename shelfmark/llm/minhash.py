@@ -39,6 +39,7 @@ def _probes(attempts: int = 64) -> np.ndarray:
 
 
 _PROBES = _probes()
+_MARKS = ["s0", "s1", "s2", "s3", "most"]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -73,21 +74,50 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bit_sketches(signature: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Two bits of every signature value in four words, then a mismatch bound.
+
+    Sets at least as similar as ``similarity`` differ in fewer positions than
+    the bound, by six standard deviations of what the set's filled ranges let
+    expect.  Small sets fill few ranges; their bound excludes nothing.
+    """
+    bits = ((signature >> np.uint64(5)) & np.uint64(3)).reshape(len(signature), 4, 32)
+    words = (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+    filled = _BINS * (1 - np.exp(-sizes / _BINS))
+    share = 0.75 * (1 - similarity + 6 * np.sqrt(similarity * (1 - similarity) / filled))
+    return np.column_stack([words.view(np.int64), np.ceil(_BINS * share).astype(np.int64)])
+
+
+def _mismatches(a: str, b: str) -> str:
+    """SQL: positions in which two bit sketches differ."""
+    return " + ".join(
+        f"bit_count((({a}{k} ^ {b}{k}) | shiftrightunsigned({a}{k} ^ {b}{k}, 1)) & 6148914691236517205L)"
+        for k in range(4))
+
+
+def _sketcher(similarity: float):
+    return lambda batches: _sketch(batches, similarity)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         whole = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
         keys = np.zeros((len(sets), _BINS // _BAND), dtype=np.int64)
+        marks = np.zeros((len(sets), 5), dtype=np.int64)
         some = np.flatnonzero(sizes)
         if len(some):
-            keys[some] = band_keys(signatures([sets[i] for i in some]))
+            signature = signatures([sets[i] for i in some])
+            keys[some] = band_keys(signature)
+            marks[some] = bit_sketches(signature, sizes[some], similarity)
         lengths = np.where(sizes > 0, keys.shape[1], 0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(whole.view(np.int64)),
              pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                                      pa.array(keys[some].ravel()))],
-            ["doc_id", "n_shingles", "set_id", "bands"])
+                                      pa.array(keys[some].ravel())),
+             *(pa.array(np.ascontiguousarray(x)) for x in marks.T)],
+            ["doc_id", "n_shingles", "set_id", "bands", *_MARKS])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +162,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketched = materialize(docs.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_id long, bands array<long>"))
+        _sketcher(percent / 100), "doc_id long, n_shingles long, set_id long, bands array<long>, "
+        + ", ".join(f"{m} long" for m in _MARKS)))
     classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "n_shingles")
-               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
+               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
+                    *(F.max(m).alias(m) for m in _MARKS)))
     members = classes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
 
-    def similar_sizes(a: str, b: str):
-        return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
     hubs = (members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
             .where("hub <> _last").drop("_last"))
     shared = materialize(members.join(hubs, "bucket"))
@@ -147,7 +176,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = materialize(_linked(docs, stars, percent))
     groups = connected_components(links)
 
-    # Buckets that still hold several components: compare across them.
+    # Buckets that still hold several components: compare across them, but only
+    # sets whose sizes and bit sketches allow the similarity.
     placed = (shared.join(groups, shared["id"] == groups["node"], "left")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
     placed = materialize(placed)
@@ -155,12 +185,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
                                         F.count(F.lit(1)).alias("parts"))
             .where("parts > 1").drop("parts"))
-    split = placed.join(main, "bucket")
+    split = materialize(placed.join(main, "bucket").join(classes.select("id", *_MARKS), "id"))
     outer = split.where("component <> main").select(
-        "bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+        "bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"),
+        *(F.col(m).alias(f"a_{m}") for m in _MARKS))
     across = (outer.join(split, "bucket")
               .where("component_a <> component and (component = main or a < id)")
-              .where(similar_sizes("n_a", "n"))
+              .where(f"100 * least(n_a, n) >= {percent} * greatest(n_a, n)")
+              .where(f"{_mismatches('a_s', 's')} <= greatest(a_most, most)")
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
     more = materialize(_linked(docs, across, percent))
