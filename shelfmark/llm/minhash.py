@@ -214,6 +214,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near copies: the smallest ``doc_id`` of each group stays."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """The documents without near copies: the smallest ``doc_id`` of each group stays.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    """
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null")))

@@ -112,8 +112,12 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as the schedule reads them: repeated by weight, in block order."""
-    schedule = mixing_schedule(docs).select(F.col("doc_id").alias("_id"), "block", "place")
-    return (docs.join(schedule, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .repartitionByRange("block", "place").sortWithinPartitions("block", "place")
-            .select(*docs.columns))
+    """The documents as the schedule reads them: repeated by weight, in block order.
+
+    Of rows that repeat a ``doc_id`` one is read; rows without one are left out of
+    the mixture, as nothing tells them apart.
+    """
+    docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    schedule = mixing_schedule(docs).select("doc_id", "block", "place")
+    return (docs.join(schedule, "doc_id").repartitionByRange("block", "place")
+            .sortWithinPartitions("block", "place").select(*docs.columns))
