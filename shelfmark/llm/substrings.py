@@ -40,7 +40,7 @@ _ANCHOR = 20
 _RUN = 64  # most windows in one string
 _PAGE_BYTES = 4 << 20
 _BUCKET_BYTES = 12 << 20
-_SORTED_AT_ONCE = 1 << 20
+_SORTED_AT_ONCE = 1 << 18
 _ENTRY = np.dtype([("anchor", "<u8"), ("first", "<i8"), ("size", "u1")])
 _ANSWER = np.dtype([("entry", "<u4"), ("window", "u1"), ("count", "u1"), ("first", "<i8")])
 
@@ -131,7 +131,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tup
     n = len(starts)
     owner, length = np.arange(n, dtype=np.int32), np.zeros(n, dtype=np.uint8)
     place = np.arange(n)  # of each string's longest suffix so far
-    before = data[starts + sizes - 1].astype(np.uint16) + 1  # 0: nothing stands before
+    before = data[starts + sizes - 1] + np.uint8(1)  # 0: nothing stands before; UTF-8 has no byte 255
     for j in range(1, int(sizes.max(initial=0)) + 1):
         active = np.flatnonzero(sizes >= j)
         rank = np.empty(len(before), dtype=np.int64)
@@ -143,7 +143,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tup
         old[new] = False
         merged = []
         left = sizes[active] - j - 1
-        symbol = np.where(left >= 0, data[starts[active] + np.maximum(left, 0)].astype(np.uint16) + 1, 0)
+        symbol = np.where(left >= 0, data[starts[active] + np.maximum(left, 0)] + np.uint8(1), np.uint8(0))
         for was, now in ((before, symbol), (owner, active), (length, j)):
             out = np.empty(total, dtype=was.dtype)
             out[old], out[new] = was, now
@@ -228,7 +228,8 @@ def _find_shared(table: pa.Table) -> pa.Table:
         sent.append(wide.view(np.uint64).ravel())
     values = np.sort(np.concatenate(sent))
     several = np.unique(values[1:][values[1:] == values[:-1]])
-    marks = pa.array([np.packbits(np.isin(x, several)).tobytes() for x in sent], pa.binary())
+    ends = np.append(several, np.iinfo(np.uint64).max)
+    marks = pa.array([np.packbits(ends[np.searchsorted(several, x)] == x).tobytes() for x in sent], pa.binary())
     return pa.table([table["bucket"], table["page"], marks], schema=_SENT)
 
 
@@ -292,7 +293,7 @@ def _match(table: pa.Table) -> pa.Table:
     several = np.flatnonzero(np.bincount(group)[group] > 1)
     offsets = np.cumsum(counts[one]) - counts[one]
     least = np.repeat(first, counts[one])
-    # Sort whole anchors together, about a megabyte at a time.
+    # Sort whole anchors together, in parts that fit a processor's cache.
     load = np.cumsum(sizes[one[several]]) // _SORTED_AT_ONCE
     ends = np.flatnonzero((np.diff(group[several], append=-1) != 0) & (np.diff(load, append=-1) != 0)) + 1
     done = 0
