@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -55,26 +57,27 @@ class MergeDropout:
     def segment(self, word: str, variant: int) -> list[str]:
         """The pieces of one word; spaces in it are already marks."""
         pieces: list[str] = list(word)
-        rank, skipped = self.rank, self.skipped
+        rank, skipped, salt = self.rank.get, self.skipped, (self.seed * 31 + variant) * 65_537 & 0x7FFFFFFF
+        last = len(pieces)
         after = list(range(1, len(pieces) + 1))
         before = list(range(-1, len(pieces) - 1))
-        agenda = [(rank[p], i, p) for i in range(len(pieces) - 1) if (p := pieces[i] + pieces[i + 1]) in rank]
+        agenda = [(r, i, p) for i, p in enumerate(map(add, pieces, pieces[1:])) if (r := rank(p)) is not None]
         heapify(agenda)
         while agenda:
             _, i, piece = heappop(agenda)
             j = after[i]
-            if not pieces[i] or j >= len(pieces) or pieces[i] + pieces[j] != piece:
+            if j >= last or not pieces[i] or pieces[i] + pieces[j] != piece:
                 continue  # one of its parts has been merged elsewhere
-            if skipped and xxh32_intdigest(piece, (self.seed * 31 + variant) * 65_537 + i & 0xFFFFFFFF) < skipped:
+            if skipped and xxh32_intdigest(piece, salt + i) < skipped:
                 continue
             pieces[i], pieces[j] = piece, ""
             after[i] = k = after[j]
-            if k < len(pieces):
+            if k < last:
                 before[k] = i
-                if (p := piece + pieces[k]) in rank:
-                    heappush(agenda, (rank[p], i, p))
-            if (h := before[i]) >= 0 and (p := pieces[h] + piece) in rank:
-                heappush(agenda, (rank[p], h, p))
+                if (r := rank(p := piece + pieces[k])) is not None:
+                    heappush(agenda, (r, i, p))
+            if (h := before[i]) >= 0 and (r := rank(p := pieces[h] + piece)) is not None:
+                heappush(agenda, (r, h, p))
         return [p for p in pieces if p]
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
@@ -131,6 +134,12 @@ class _Words(dict):
         return out
 
 
+@lru_cache(maxsize=2)
+def worker_encoder(model: bytes, dropout: float, seed: int) -> MergeDropout:
+    """One encoder per worker process, so that later tasks find its words cached."""
+    return MergeDropout(model, dropout, seed)
+
+
 def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 7) -> DataFrame:
     """Segment every whole text with merge-dropout and check that it decodes.
 
@@ -142,7 +151,7 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = MergeDropout(model.value, dropout, seed)
+        encoder = worker_encoder(model.value, dropout, seed)
         for whole in batches:
             for at in range(0, len(whole), 500):  # keeps a batch of long texts small
                 batch = whole.slice(at, 500)

@@ -14,6 +14,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,12 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, rows: int = 1000,
     return {p: len(e.ids) for p, e in zip(pieces, encoded)}
 
 
+@lru_cache(maxsize=2)
+def worker_lengths(definition: str, frequent: tuple[tuple[str, int], ...]) -> TokenLengths:
+    """One cache per worker process, so that later tasks find what earlier ones met."""
+    return TokenLengths(load_tokenizer(definition), dict(frequent))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
     """Token count of every text, as the tokenizer gives it for the whole text.
 
@@ -83,11 +90,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (definition, frequent_lengths(docs, load_tokenizer(definition))))
+        (definition, tuple(frequent_lengths(docs, load_tokenizer(definition)).items())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, frequent = shared.value
-        lengths = TokenLengths(load_tokenizer(text), frequent)
+        lengths = worker_lengths(*shared.value)
         for batch in batches:
             sizes, counts = [], []
             for value in batch.column("text"):
