@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def range_bits(rows: int, rows_per_range: int = 200_000) -> int:
     """Bits of a hash that cut ``rows`` rows into ranges of about the given size."""
-    return max(4, math.ceil(math.log2(max(1, rows / rows_per_range))))
+    return max(8, math.ceil(math.log2(max(1, rows / rows_per_range))))
 
 
 def hash_range(hashed: Column, bits: int) -> Column:

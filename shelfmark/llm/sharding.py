@@ -72,12 +72,12 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = 2) -> DataFrame:
     quota, bits = max(1, total // shards), range_bits(total // shards)
     for _ in range(rounds):
         votes = rows.where("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        leaders = (votes.groupBy("link").agg(
+        leaders = materialize(votes.groupBy("link").agg(
             F.sum("n").alias("members"),
             F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "shard"))).alias("ranked"))
             .where("members > 1")
             .select("link", "members", F.slice(
-                "ranked.shard", F.lit(1), F.ceil(F.col("members") / quota).cast("int")).alias("leaders")))
+                "ranked.shard", F.lit(1), F.ceil(F.col("members") / quota).cast("int")).alias("leaders")))  # lets Spark split a hot link
         leading = F.element_at("leaders", (F.pmod(spot, F.size("leaders")) + 1).cast("int"))
         half, quarter = F.lit(-(1 << 63)), F.lit(1 << 62)
         asking = (rows.drop("slot").join(leaders, "link", "left")

@@ -181,7 +181,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 1.0, s
     # Cells with many vectors or visitors are cut into blocks, and blocks meet pairwise.
     own = filed.groupBy("label", F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("own_blocks"))
     come = guests.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("guest_blocks"))
-    blocks = own.join(come, ["label", "cell"])
+    blocks = materialize(own.join(come, ["label", "cell"]))  # lets Spark split a hot cell in the joins below
     spot, every = F.xxhash64("id"), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     columns = ["label", "cell", "id", "copies", "vector", "home"]
     meeting = (guests.join(blocks, ["label", "cell"])
