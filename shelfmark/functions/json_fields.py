@@ -4,9 +4,10 @@ Topic payloads are UTF-8 JSON written by several producers: ids arrive as
 JSON integers or as digit strings, keys come in any order, extra fields may
 be huge, and some payloads are not JSON objects at all.  Payloads are read
 with ``from_json`` and a fixed schema whose fields are ``VARIANT``: the
-parser skips fields it does not need, a payload that is not a JSON object
-lands in the corrupt-record column, and each wanted field keeps its JSON
-type.  So a JSON integer and a digit string can both be accepted while
+parser skips fields it does not need, and each wanted field keeps its JSON
+type.  The parser itself stops after one value and ignores what follows, so
+the payload is read as the only element of an array: text after the object,
+a second object or anything else that is not one JSON object gives null.  So a JSON integer and a digit string can both be accepted while
 ``5.0``, ``1e3``, ``true``, ``null`` and out-of-range numbers are refused.
 Everything stays a built-in expression inside whole-stage code generation.
 """
@@ -16,29 +17,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CORRUPT = "_corrupt_record"
-_DIGITS = r"^[0-9]+$"
+# Digits only; ``$`` would also match before a final newline.
+DIGITS = r"\A[0-9]+\z"
 
 
 def payload_text(col: Column) -> Column:
-    """Decode a binary payload as UTF-8 text (invalid bytes become U+FFFD)."""
-    return col.cast("string")
+    """A binary payload as text, null when it is not valid UTF-8."""
+    return F.try_validate_utf8(col.cast("string"))
 
 
 def parse_fields(text: Column, names: list[str]) -> Column:
     """The payload parsed with a fixed schema: one VARIANT field per name.
 
-    The struct is null for a null or empty payload; its corrupt-record field
-    holds the text when the payload is not a JSON object.
+    The struct is null unless the payload is exactly one JSON object.
     """
-    fields = ", ".join(f"`{n}` VARIANT" for n in names)
-    return F.from_json(text, f"{fields}, `{_CORRUPT}` STRING",
-                       {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    fields = ", ".join(f"`{n}`: VARIANT" for n in names)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Wrapped in an array so that the payload is parsed once, not per use.
+    single = F.filter(F.array(items), lambda found: F.size(found) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the payload parsed as a JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def json_type(parsed: Column, name: str) -> Column:
@@ -58,7 +61,7 @@ def json_id(parsed: Column, name: str) -> Column:
     as_text = F.try_variant_get(value, "$", "string")
     return (
         F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(_DIGITS), as_text.try_cast("bigint"))
+        .when((kind == "STRING") & as_text.rlike(DIGITS), as_text.try_cast("bigint"))
     )
 
 

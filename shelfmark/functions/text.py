@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every hyphen and white-space character: ASCII white space plus the Unicode
-# space separators.
-_ISBN_NOISE = r"[-\s\p{Z}]"
+# Every hyphen and white-space character: ASCII white space, the next-line
+# character and the Unicode space separators.
+_ISBN_NOISE = r"[-\s\x{85}\p{Z}]"
 
 
 def clean_isbn(col: Column) -> Column:

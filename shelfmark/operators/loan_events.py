@@ -22,8 +22,11 @@ from shelfmark.functions.time import utc_day
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["arrival_ts", "msg_partition", "msg_offset"]
 
-# Largest epoch-second value a Spark timestamp (microseconds in a long) holds.
-_MAX_EPOCH_SECONDS = 9223372036854
+# Largest epoch-second value a Spark timestamp (microseconds in a long) holds,
+# less ten minutes: the windows around a loan must have valid bounds too.
+_MAX_EPOCH_SECONDS = 9223372036854 - 600
+
+_REASONS = ["malformed", "no_user", "no_book", "no_time"]
 
 
 def _loan_time(seconds: Column) -> Column:
@@ -37,6 +40,20 @@ def decode_loan_messages(messages: DataFrame) -> DataFrame:
     ``reject_reason`` is the first of 'malformed' (not a JSON object),
     'no_user', 'no_book', 'no_time' that applies, null when accepted.
     """
+    return _named_reason(_decode(messages))
+
+
+def _named_reason(decoded: DataFrame) -> DataFrame:
+    names = F.array(*(F.lit(r) for r in _REASONS))
+    return decoded.withColumn("reject_reason", F.get(names, F.col("reject_code").cast("int"))).drop("reject_code")
+
+
+def _decode(messages: DataFrame) -> DataFrame:
+    """The typed fields and the reject reason as a number.
+
+    Without a string among the columns, copies collapse in a hash aggregate
+    instead of sorting the topic.
+    """
     text = payload_text(F.col("msg_value"))
     parsed = parse_fields(text, ["user_id", "book_id", "timestamp"])
     decoded = messages.select(
@@ -47,18 +64,18 @@ def decode_loan_messages(messages: DataFrame) -> DataFrame:
         _loan_time(json_id(parsed, "timestamp")).alias("loan_ts"),
     )
     reason = (
-        F.when(~F.col("_object"), "malformed")
-        .when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("book_id").isNull(), "no_book")
-        .when(F.col("loan_ts").isNull(), "no_time")
-    )
+        F.when(~F.col("_object"), 0)
+        .when(F.col("user_id").isNull(), 1)
+        .when(F.col("book_id").isNull(), 2)
+        .when(F.col("loan_ts").isNull(), 3)
+    ).cast("tinyint")
     obj = F.col("_object")
     return decoded.select(
         "msg_partition", "msg_offset", "arrival_ts",
         F.when(obj, F.col("user_id")).alias("user_id"),
         F.when(obj, F.col("book_id")).alias("book_id"),
         F.when(obj, F.col("loan_ts")).alias("loan_ts"),
-        reason.alias("reject_reason"),
+        reason.alias("reject_code"),
     )
 
 
@@ -69,7 +86,7 @@ def collapse_redeliveries(df: DataFrame) -> DataFrame:
 
 def parse_loan_events(messages: DataFrame) -> DataFrame:
     """Every distinct message with typed fields, or a reason it cannot be used."""
-    return collapse_redeliveries(decode_loan_messages(messages))
+    return _named_reason(collapse_redeliveries(_decode(messages)))
 
 
 def accepted_loan_events(messages: DataFrame) -> DataFrame:
@@ -80,8 +97,8 @@ def accepted_loan_events(messages: DataFrame) -> DataFrame:
     parse there; above the aggregate each payload is parsed once.
     Columns: msg_partition, msg_offset, arrival_ts, user_id, book_id, loan_ts.
     """
-    collapsed = collapse_redeliveries(decode_loan_messages(messages))
-    return collapsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    collapsed = collapse_redeliveries(_decode(messages))
+    return collapsed.where(F.col("reject_code").isNull()).drop("reject_code")
 
 
 def loan_message_quality(messages: DataFrame) -> DataFrame:
@@ -114,8 +131,8 @@ def event_lateness_profile(messages: DataFrame, late_after_seconds: int = 300) -
     the event claims a time after its arrival).
     """
     events = accepted_loan_events(messages)
-    lag_micros = F.unix_micros("arrival_ts") - F.unix_micros("loan_ts")
-    lag = F.floor(lag_micros / F.lit(1_000_000)).cast("bigint")
+    # Loan times are whole seconds, so rounding the arrival down rounds the lag down.
+    lag = F.unix_seconds("arrival_ts") - F.unix_seconds("loan_ts")
     return (
         events.select(utc_day(F.col("arrival_ts")).alias("day"), lag.alias("lag"))
         .groupBy("day")

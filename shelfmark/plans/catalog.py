@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import catalog as c
 from shelfmark.operators.ordering import assign_ids
+from shelfmark.plans.popularity import publish_events
 from shelfmark.schemas import BOOKS_ADDED
 from shelfmark.session import run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
-                                         write_batch_partition)
+from shelfmark.sources.versioned import (VersionedTable, next_batch, path_exists,
+                                         read_output, write_batch_partition)
 
 # ISBN messages decoded in plain SQL, shared by the statements below.
 PARSED_ISBN_EVENTS_SQL = """
@@ -369,17 +370,15 @@ def load_isbn_file(spark: SparkSession, lines: DataFrame, providers: DataFrame,
     as catalogue entries.  Returns the admitted book rows as written.
     """
     added_path = os.path.join(out_root, "books_added")
-    run = 1
-    if path_exists(spark, added_path):
-        run = int(read_output(spark, added_path, BOOKS_ADDED).agg(F.max("batch_id")).first()[0]
-                  or 0) + 1
+    refused_path = os.path.join(out_root, "refused_lines")
+    run = next_batch(spark, added_path, refused_path)
     catalogue = current_catalogue(spark, books, out_root)
     cleaned = c.clean_isbn_lines(lines)
     accepted, refused = admit_books(cleaned, providers, catalogue, ["line_no"],
                                     max_book_id(catalogue))
     tag = F.lit(run).cast("bigint").alias("batch_id")
     write_batch_partition(accepted.select(*c.BOOK_COLUMNS, "line_no", tag), added_path)
-    write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused_lines"))
+    write_batch_partition(refused.select("*", tag), refused_path)
     return (read_output(spark, added_path, BOOKS_ADDED).where(F.col("batch_id") == run)
             .select(*c.BOOK_COLUMNS))
 
@@ -394,3 +393,25 @@ def bulk_isbn_load(spark: SparkSession, root: str) -> DataFrame:
 def provider_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """ISBNs on which the metadata providers disagree about the title."""
     return c.provider_title_conflicts(Library(spark, root).provider_records)
+
+
+def isbn_message_values(lines: DataFrame) -> DataFrame:
+    """``(line_no, isbn, value)``: each non-blank line as an ISBN-topic message.
+
+    JSON escapes are written out, so that every message gives back its text.
+    """
+    cleaned = c.clean_isbn_lines(lines)
+    text = F.replace(F.replace("isbn", F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    escaped = text
+    for code in range(0x20):
+        name = "\\b" if code == 8 else f"\\u{code:04X}"
+        escaped = F.replace(escaped, F.lit(chr(code)), F.lit(name))
+    safe = F.when(F.col("isbn").rlike(r"[\x00-\x1F]"), escaped).otherwise(text)
+    return cleaned.select("line_no", "isbn", F.concat(F.lit('{"isbn": "'), safe, F.lit('"}')).alias("value"))
+
+
+def publish_isbn_events(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the library's ISBN list as ISBN-topic messages into a fresh folder."""
+    out = os.path.join(run_dir(spark, "publish-isbns"), "isbn_topic")
+    publish_events(isbn_message_values(Library(spark, root).isbn_lines), out)
+    return read_output(spark, out, "line_no bigint, isbn string, value string")

@@ -8,6 +8,7 @@ wrote.  The SQL constants state the results in plain SQL (DuckDB dialect).
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from shelfmark.operators import loan_events as le
 from shelfmark.operators import windows as w
 from shelfmark.operators.ordering import assign_ids
 from shelfmark.plans.loan_topic import ACCEPTED_LOAN_EVENTS_SQL
-from shelfmark.session import run_dir
+from shelfmark.session import materialize, run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.schemas import KPI, LOAN_MESSAGES_OUT, LOANS_ADDED, PROCESSED_KEYS
-from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
-                                         write_batch_partition)
+from shelfmark.schemas import KPI, LOAN_MESSAGES_OUT, LOANS_ADDED
+from shelfmark.sources.versioned import (VersionedTable, next_batch, path_exists,
+                                         read_output, write_batch_partition)
 from shelfmark.streaming.redelivery import drop_processed
 
 LEDGER_WINDOW_COUNTS_SQL = """
@@ -133,13 +134,6 @@ def current_ledger(spark: SparkSession, base_loans: DataFrame, out_root: str) ->
     return ledger
 
 
-def _next_run(spark: SparkSession, folder: str) -> int:
-    if not path_exists(spark, folder):
-        return 1
-    runs = read_output(spark, folder, PROCESSED_KEYS).agg(F.max("batch_id").alias("m")).first().m
-    return int(runs or 0) + 1
-
-
 def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, books: DataFrame,
                  members: DataFrame, out_root: str) -> DataFrame:
     """Append loan events from the topic to the ledger.
@@ -154,7 +148,8 @@ def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, boo
     re-run adds no loan twice.  Returns the loans added by this run.
     """
     added_dir = os.path.join(out_root, "loans_added")
-    run = _next_run(spark, added_dir)
+    refused_dir = os.path.join(out_root, "refused")
+    run = next_batch(spark, added_dir, refused_dir)
     # Decoded once and reused by the range check, the new loans and the refusals.
     parsed = le.parse_loan_events(messages).persist()
     try:
@@ -172,7 +167,7 @@ def ingest_loans(spark: SparkSession, messages: DataFrame, loans: DataFrame, boo
                    .select(*le.MESSAGE_KEY, F.col("reject_reason").alias("reason"))
                    .unionByName(flagged.where(F.col("reason").isNotNull())
                                 .select(*le.MESSAGE_KEY, "reason")))
-        write_batch_partition(refused.select("*", tag), os.path.join(out_root, "refused"))
+        write_batch_partition(refused.select("*", tag), refused_dir)
     finally:
         parsed.unpersist()
     return (read_output(spark, added_dir, LOANS_ADDED).where(F.col("batch_id") == run)
@@ -216,3 +211,57 @@ def publish_loan_events(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "publish-loans"), "loan_topic")
     publish_events(loan_message_values(Library(spark, root).loans), out)
     return read_output(spark, out, LOAN_MESSAGES_OUT)
+
+
+_LENT = ("request_id bigint, loan_id bigint, loan_ts timestamp, book_id bigint, user_id bigint, "
+         "value string, batch_id bigint")
+
+
+def lend(spark: SparkSession, requests: DataFrame, books: DataFrame, members: DataFrame,
+         loans: DataFrame, run_time: datetime.datetime, out_root: str) -> DataFrame:
+    """Lend (book, member) pairs at ``run_time`` and announce each loan.
+
+    A request naming an unknown or null book or member is refused.  Accepted
+    ones get ids above every existing loan, in request order.  Under
+    ``out_root``, ``refused_requests`` holds refusals with a reason,
+    ``loan_topic`` one message per loan, and ``loans_lent`` the loans with their
+    messages, each with one partition per run time.  The loans are written last:
+    a run whose loans are there has finished, and repeating it lends nothing.
+    """
+    batch = int(run_time.timestamp())
+    lent_dir = os.path.join(out_root, "loans_lent")
+    lent = read_output(spark, lent_dir, _LENT)
+    if lent.where(F.col("batch_id") == batch).isEmpty():
+        tag = F.lit(batch).cast("bigint").alias("batch_id")
+        flagged = le.flag_unknown_references(requests.select("request_id", "book_id", "user_id"), books, members)
+        start = (loans.select("loan_id").unionByName(lent.select("loan_id"))
+                 .agg(F.max("loan_id")).first()[0] or 0)
+        accepted = (assign_ids(flagged.where(F.col("reason").isNull()), start, ["request_id"], "loan_id")
+                    .withColumn("loan_ts", F.timestamp_seconds(F.lit(batch))))
+        new = materialize(accepted.join(loan_message_values(accepted), "loan_id"))
+        write_batch_partition(flagged.where(F.col("reason").isNotNull())
+                              .select("request_id", "book_id", "user_id", "reason", tag),
+                              os.path.join(out_root, "refused_requests"))
+        write_batch_partition(new.select("value", tag), os.path.join(out_root, "loan_topic"))
+        write_batch_partition(new.select("request_id", *LEDGER_COLUMNS, "value", tag), lent_dir)
+        lent = read_output(spark, lent_dir, _LENT)
+    return lent.where(F.col("batch_id") == batch).select("request_id", *LEDGER_COLUMNS, "value")
+
+
+def lend_books(spark: SparkSession, root: str,
+               run_time: datetime.datetime = datetime.datetime(2025, 4, 1, tzinfo=datetime.timezone.utc)
+               ) -> DataFrame:
+    """Lend the library's waiting requests at ``run_time`` (fresh run folder)."""
+    lib = Library(spark, root)
+    requests = spark.read.parquet(os.path.join(root, "loan_requests.parquet"))
+    return lend(spark, lib.loan_requests, lib.books, lib.members, lib.loans, run_time, run_dir(spark, "lend-books"))
+
+
+LEND_BOOKS_SQL = """
+SELECT request_id,
+       (SELECT max(loan_id) FROM loans) + row_number() OVER (ORDER BY request_id) AS loan_id,
+       TIMESTAMP '2025-04-01 00:00:00' AS loan_ts, book_id, user_id,
+       '{"user_id": ' || user_id || ', "book_id": ' || book_id || ', "timestamp": 1743465600}' AS value
+FROM loan_requests
+WHERE book_id IN (SELECT book_id FROM books) AND user_id IN (SELECT user_id FROM members)
+"""

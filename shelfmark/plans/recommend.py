@@ -203,3 +203,31 @@ def recommend_higher_ids_only(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations restricted to books with a higher id than the seed."""
     lib = Library(spark, root)
     return recommendations(lib.loans, lib.books, higher_ids_only=True)
+
+
+def score_logged_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity of every logged recommendation to the member's latest loan.
+
+    Distinct (latest loan, recommended book) pairs are scored once and joined
+    back to the log, so the work grows with the log and not with the pairs of
+    books.  Null for members without loans.
+    """
+    lib = Library(spark, root)
+    seeds = r.last_loan_per_user(lib.loans).select("user_id", F.col("book_id").alias("seed"))
+    log = lib.recommendation_log.select("book_id", "user_id", "created_ts").join(seeds, "user_id", "left")
+    pairs = log.where("seed is not null").select("seed", "book_id").distinct()
+    scores = s.exact_scores(pairs, _vectors(lib.books))
+    return (log.join(scores, ["seed", "book_id"], "left")
+            .select("book_id", "user_id", "created_ts", F.col("seed").alias("seed_book_id"), "score"))
+
+
+SCORE_LOGGED_RECOMMENDATIONS_SQL = FEATURES_SQL + """
+, seeds AS (
+  SELECT user_id, arg_max(book_id, (loan_ts, loan_id)) AS seed FROM loans GROUP BY user_id
+)
+SELECT g.book_id, g.user_id, g.created_ts, seed AS seed_book_id,
+       CASE WHEN seed IS NULL THEN NULL ELSE coalesce(
+         (SELECT sum(x.weight * y.weight) FROM unit x JOIN unit y ON x.term = y.term
+          WHERE x.book_id = seed AND y.book_id = g.book_id), 0.0) END AS score
+FROM recommendation_log g LEFT JOIN seeds ON seeds.user_id = g.user_id
+"""

@@ -171,6 +171,12 @@ LOAN_MESSAGES_OUT = _schema(
     ("value", StringType(), True),
 )
 
+LOAN_REQUESTS = _schema(
+    ("request_id", LongType(), False),
+    ("book_id", LongType(), True),
+    ("user_id", LongType(), True),
+)
+
 TABLES = {
     "books": BOOKS,
     "members": MEMBERS,
@@ -182,4 +188,5 @@ TABLES = {
     "kpi": KPI,
     "recommendation_log": RECOMMENDATION_LOG,
     "removals": REMOVALS,
+    "loan_requests": LOAN_REQUESTS,
 }

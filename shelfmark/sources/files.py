@@ -2,9 +2,8 @@
 
 * ``read_isbn_list`` -- a plain text file, one ISBN per line, as the
   ``isbn_lines`` table (``line_no``, ``line``).  Line numbers follow the
-  file order without a single-task sort: Spark's generated ids increase
-  with (partition, position), and a distributed running count turns them
-  into dense numbers.
+  files' order without a single-task sort: lines are ordered by file, block
+  and place, and a distributed running count turns that into dense numbers.
 * ``init_tables`` -- create any missing library table with its schema,
   optionally seeded, leaving existing tables untouched.
 """
@@ -24,12 +23,14 @@ from shelfmark.sources.versioned import path_exists
 def read_isbn_list(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` for every line of the text file(s) at ``path``.
 
-    Numbers start at 1 in file order.  A trailing carriage return stays in
+    Numbers start at 1 and follow the files' paths, then the place in the file,
+    whatever order Spark reads the files in.  A trailing carriage return stays in
     ``line``; cleaning removes it later.
     """
     lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    numbered = running_sum(lines.withColumn("_one", F.lit(1)), ["_pos"], "_one", "line_no")
+    numbered = running_sum(lines.withColumn("_one", F.lit(1)), ["_file", "_block", "_pos"], "_one", "line_no")
     return numbered.select(F.col("line_no").cast("bigint"), "line")
 
 

@@ -14,6 +14,7 @@ write to works.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v="
 _DONE = "_SUCCESS"
@@ -98,6 +99,17 @@ class VersionedTable:
         return path
 
 
+def next_batch(spark: SparkSession, *folders: str) -> int:
+    """One more than the largest batch id in any of the archives.
+
+    A run that only adds to one of a job's archives still takes a number of its
+    own, so the next run does not replace its rows.
+    """
+    latest = [read_output(spark, folder, "batch_id bigint").agg(F.max("batch_id")).first()[0]
+              for folder in folders]
+    return max((int(b) for b in latest if b is not None), default=0) + 1
+
+
 def write_batch_partition(df: DataFrame, base: str, batch_col: str = "batch_id") -> None:
     """Write ``df`` into ``base`` partitioned by ``batch_col``, replacing only
     the batches it contains (dynamic partition overwrite)."""

@@ -24,7 +24,8 @@ from shelfmark.operators import reports as r
 from shelfmark.operators import similarity as s
 from shelfmark.plans.recommend import TOP_K
 from shelfmark.schemas import RECOMMENDATIONS
-from shelfmark.sources.versioned import path_exists, read_output, write_batch_partition
+from shelfmark.sources.versioned import (VersionedTable, path_exists, read_output,
+                                         write_batch_partition)
 from shelfmark.streaming.redelivery import drop_processed
 
 
@@ -57,20 +58,21 @@ def run_recommendation_stream(spark: SparkSession, messages: DataFrame, loans: D
                               await_end: bool = True):
     """Start the recommendation job.
 
-    Book vectors do not change while the job runs, so they are computed once
-    and written to the job folder; every micro-batch scores only the
-    distinct latest-loan books of the members it saw.
+    Book vectors do not change while the job runs.  Every start writes them
+    as a new complete version, so a start after an interrupted write or a
+    changed catalogue is safe; every micro-batch reads only the loans of the
+    members it saw and scores their distinct latest-loan books.
     """
-    vec_path = os.path.join(out_root, "book_vectors")
-    if not path_exists(spark, vec_path):
-        s.unit_vectors(books).write.parquet(vec_path)
-    vectors = spark.read.parquet(vec_path)
+    stored = VersionedTable(spark, os.path.join(out_root, "book_vectors"))
+    vectors = s.unit_vectors(books)
+    stored.write(vectors)
+    vectors = stored.read(vectors.schema)
     all_books = books.select("book_id")
-    last = r.last_loan_per_user(loans).select("user_id", F.col("book_id").alias("seed"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         users = le.accepted_loan_events(batch).select("user_id").distinct()
-        mine = last.join(users, "user_id", "left_semi")
+        mine = (r.last_loan_per_user(loans.join(users, "user_id", "left_semi"))
+                .select("user_id", F.col("book_id").alias("seed")))
         top = s.top_similar(vectors, all_books, mine.select("seed").distinct(), TOP_K)
         now = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
         recs = (mine.join(top, "seed")

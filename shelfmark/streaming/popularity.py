@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +118,24 @@ def run_popularity(spark: SparkSession, messages: DataFrame, out_root: str,
                .trigger(**trigger)
                .start())
     if await_end:
-        main.awaitTermination()
-        rejects.awaitTermination()
+        await_all([main, rejects])
     return main, rejects
 
 
+def await_all(queries: list) -> None:
+    """Wait until all queries have ended; if one fails, stop the others and raise."""
+    try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            q.awaitTermination()
+    except StreamingQueryException:
+        for q in queries:
+            q.stop()
+        raise
+
+
 def console_sink(counts: DataFrame, trigger: dict | None = None):
     """Print changed window counts every trigger, untruncated (for operators)."""
     return (counts.writeStream.outputMode("update").format("console")

@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["books", "members", "loans", "loan_messages", "isbn_messages", "isbn_lines",
-          "provider_records", "kpi", "recommendation_log", "removals"]
+          "provider_records", "kpi", "recommendation_log", "removals", "loan_requests"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,12 +1,14 @@
 """Batch jobs that append to tables: ids, re-runs and replays."""
 
+import datetime
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from shelfmark.plans.catalog import current_catalogue, load_isbn_file
-from shelfmark.plans.popularity import current_ledger, ingest_loans
+from shelfmark.plans.popularity import current_ledger, ingest_loans, lend
+from shelfmark.sources.files import read_isbn_list
 from shelfmark.sources.tables import Library
 from tests.conftest import data_dir
 
@@ -82,3 +84,44 @@ def test_late_drop_replay_does_not_depend_on_blocks(spark):
         results.append(sorted(tuple(r) for r in rows))
     assert results[0] == results[1] == results[2]
     assert sum(r[4] for r in results[0]) > 0
+
+
+def test_refusals_of_every_run_are_kept(spark):
+    lib = Library(spark, os.path.join(data_dir(), "sf0.001"))
+    out = tempfile.mkdtemp(prefix="shelfmark-refused-")
+    for text in ("no isbn", "nor this"):
+        lines = spark.createDataFrame([(1, text)], "line_no long, line string")
+        assert load_isbn_file(spark, lines, lib.provider_records, lib.books, out).count() == 0
+    refused = spark.read.parquet(os.path.join(out, "refused_lines"))
+    assert {(r.batch_id, r.isbn) for r in refused.collect()} == {(1, "noisbn"), (2, "northis")}
+    for _ in range(2):
+        ingest_loans(spark, lib.loan_messages.limit(20), lib.loans, lib.books.limit(0), lib.members, out)
+    runs = spark.read.parquet(os.path.join(out, "refused")).groupBy("batch_id").count().collect()
+    assert len(runs) == 2 and len({r["count"] for r in runs}) == 1
+
+
+def test_lending_twice_at_one_time_lends_once(spark):
+    lib = Library(spark, os.path.join(data_dir(), "sf0.001"))
+    out = tempfile.mkdtemp(prefix="shelfmark-lend-")
+    book, user = lib.books.first().book_id, lib.members.first().user_id
+    asked = spark.createDataFrame([(3, book, user), (1, book, user), (2, None, user), (4, -1, user)],
+                                  "request_id long, book_id long, user_id long")
+    noon = datetime.datetime(2025, 4, 1, 12, tzinfo=datetime.timezone.utc)
+    first = lend(spark, asked, lib.books, lib.members, lib.loans, noon, out).orderBy("request_id").collect()
+    top = lib.loans.agg(F.max("loan_id")).first()[0]
+    assert [(r.request_id, r.loan_id) for r in first] == [(1, top + 1), (3, top + 2)]
+    assert first[0].value == f'{{"user_id": {user}, "book_id": {book}, "timestamp": 1743508800}}'
+    assert lend(spark, asked, lib.books, lib.members, lib.loans, noon, out).count() == 2
+    later = lend(spark, asked, lib.books, lib.members, lib.loans, noon + datetime.timedelta(hours=1), out)
+    assert sorted(r.loan_id for r in later.collect()) == [top + 3, top + 4]
+    assert spark.read.parquet(os.path.join(out, "loan_topic")).count() == 4
+    assert spark.read.parquet(os.path.join(out, "refused_requests")).count() == 4
+
+
+def test_isbn_lists_are_numbered_by_path(spark):
+    folder = tempfile.mkdtemp(prefix="shelfmark-lists-")
+    for name, lines in (("a.txt", ["1"]), ("b.txt", ["2", "3", "4" * 50])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    rows = read_isbn_list(spark, folder).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in rows] == [(1, "1"), (2, "2"), (3, "3"), (4, "4" * 50)]

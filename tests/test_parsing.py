@@ -7,6 +7,8 @@ import datetime
 
 from shelfmark.operators import catalog as c
 from shelfmark.operators import loan_events as le
+from shelfmark.operators import windows as w
+from shelfmark.plans.catalog import isbn_message_values
 from shelfmark.schemas import TOPIC_MESSAGE
 
 T0 = datetime.datetime(2024, 1, 1, 0, 0, 0)
@@ -74,3 +76,45 @@ def test_isbn_payloads(spark):
         "9780000000071", "9780000000088", None, None, None, None, None, "978147737678X"]
     assert [got[i].reject_reason for i in range(8)] == [
         None, None, "no_isbn", "no_isbn", "no_isbn", "no_isbn", "malformed", None]
+
+
+def test_only_one_json_object_is_accepted(spark):
+    good = '{"user_id":1,"book_id":5,"timestamp":1704067210}'
+    payloads = [good, good + " x", good + good, good + "," + good, good.replace('"', "'"),
+                good.replace("5", "NaN", 1), good.replace("5", '"5\\n"', 1), "", " " + good + "\n"]
+    rows = _messages(spark, payloads).collect()
+    broken = [(len(rows), 0, T0, None, b'{"user_id":1,"book_id":5,"timestamp":1704067210,"n":"\xff"}')]
+    messages = spark.createDataFrame([tuple(r) for r in rows] + broken, TOPIC_MESSAGE)
+    got = {r.msg_offset: r.reject_reason for r in le.parse_loan_events(messages).collect()}
+    assert [got[i] for i in range(len(got))] == [
+        None, "malformed", "malformed", "malformed", "malformed", "malformed", "no_book", "malformed",
+        None, "malformed"]
+
+
+def test_extreme_times_have_windows(spark):
+    most = 9223372036854 - 600
+    times = [most, -most, most + 1, 9223372036854]
+    messages = _messages(spark, ['{"user_id":1,"book_id":5,"timestamp":%d}' % t for t in times])
+    events = le.accepted_loan_events(messages)
+    assert events.count() == 2
+    assert w.window_loan_counts(events).count() == 10
+    profile = le.event_lateness_profile(messages).first()
+    assert profile.max_lag_seconds == 1704067200 + most
+    assert profile.min_lag_seconds == 1704067200 - most
+
+
+def test_year_with_a_line_break_is_no_year(spark):
+    rows = [("1", "t", ["A B"], "2001", None), ("2", "t", ["A B"], "2001\n", None)]
+    shaped = c.shape_book_records(spark.createDataFrame(
+        rows, "isbn string, title string, authors array<string>, year string, language string"))
+    assert {r.isbn: r.publishing_year for r in shaped.collect()} == {"1": 2001, "2": None}
+
+
+def test_isbn_messages_give_back_their_text(spark):
+    lines = ["978-3-16", " # a \\ \"b\" \x08\x01 ", "\u0085\u3000", "x"]
+    values = isbn_message_values(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")).collect()
+    assert [r.line_no for r in values] == [0, 1, 3]
+    assert values[0].value == '{"isbn": "978316"}'
+    assert '\\b\\u0001' in values[1].value
+    back = c.parse_isbn_events(_messages(spark, [r.value for r in values])).orderBy("msg_offset").collect()
+    assert [r.isbn for r in back] == [r.isbn for r in values]

@@ -19,7 +19,7 @@ QUERIES = [
                   "tumbling_loan_counts", "late_loan_drops", "top_books_per_window",
                   "peak_window_per_book", "orphan_loan_messages", "event_lateness_profile"]),
     (popularity, ["ledger_window_counts", "kpi_rebuild", "upsert_kpi", "loan_ingest",
-                  "publish_loan_events"]),
+                  "publish_loan_events", "lend_books"]),
     (ledger, ["list_books", "search_books", "search_books_literal", "find_users", "loan_ledger",
               "search_loans", "user_loan_history", "user_loan_history_substring",
               "library_totals", "count_distinct_ledger_rows", "loans_per_book",
@@ -29,7 +29,8 @@ QUERIES = [
               "recommendation_hit_rate"]),
     (recommend, ["book_tokens", "term_frequencies", "document_frequency", "tfidf_weights",
                  "normalized_weights", "pairwise_cosine", "top_similar_books",
-                 "recommendation_refresh", "recommend_higher_ids_only"]),
+                 "recommendation_refresh", "recommend_higher_ids_only",
+                 "score_logged_recommendations"]),
     (streams, ["enrich_loan_stream", "popularity_stream", "catalog_ingest_stream",
                "recommendation_stream"]),
 ]
