@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -37,7 +38,7 @@ class MergeDropout:
     """
 
     def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 7, variants: int = 4,
-                 most: int = 300_000) -> None:
+                 most: int = 50_000) -> None:
         vocabulary = SentencePieceProcessor(model_proto=model)
         pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -56,8 +57,9 @@ class MergeDropout:
 
     def segment(self, word: str, variant: int) -> list[str]:
         """The pieces of one word; spaces in it are already marks."""
+        salt = (self.seed * 31 + variant) * 65_537 & 0x7FFFFFFF
         pieces: list[str] = list(word)
-        rank, skipped, salt = self.rank.get, self.skipped, (self.seed * 31 + variant) * 65_537 & 0x7FFFFFFF
+        rank, skipped = self.rank.get, self.skipped
         last = len(pieces)
         after = list(range(1, len(pieces) + 1))
         before = list(range(-1, len(pieces) - 1))
@@ -96,13 +98,24 @@ class MergeDropout:
 
 
 class _Words(dict):
-    """Token ids of the words met so far in one variant; emptied when full."""
+    """Token ids of the words met lately in one variant.
+
+    When full it starts anew, but words of the last round are still looked up.
+    """
 
     def __init__(self, owner: MergeDropout, variant: int) -> None:
         super().__init__()
         self.owner, self.variant = owner, variant
+        self.last: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.owner.most:
+            self.last = dict(self)
+            self.clear()
+        self[word] = out = self.last.get(word) or self._encoded(word)
+        return out
+
+    def _encoded(self, word: str) -> bytes:
         owner = self.owner
         # A mark that stands in the text itself must not be read as a space.
         marked = word.replace(_SPACE, "\0\0").replace(" ", _SPACE)
@@ -113,10 +126,7 @@ class _Words(dict):
         if _SPACE in word:
             zero, mark = owner.byte_ids[0], [owner.byte_ids[b] for b in _SPACE.encode()]
             ids = self._restore(word, zero, mark, ids)
-        if len(self) >= owner.most:
-            self.clear()
-        self[word] = out = np.array(ids, np.int32).tobytes()
-        return out
+        return array("i", ids).tobytes()
 
     @staticmethod
     def _restore(word: str, zero: int, mark: list[int], ids: list[int]) -> list[int]:

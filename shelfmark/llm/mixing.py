@@ -87,7 +87,7 @@ def mixing_schedule(docs: DataFrame, max_repeats: float | None = 2.0, target_ent
         scale = sum(p ** exponent for p in shares)
         budget = max(sizes) / max(tempered(shares, exponent))
     weight = F.when(F.col("total") > 0, F.pow(F.col("total") / float(max(1, sum(sizes))), F.lit(exponent)) / scale)
-    repeats = F.greatest(F.lit(1.0), F.round(F.col("weight") * budget / F.col("total"), 9))
+    repeats = F.greatest(F.lit(1.0), F.round(F.try_divide(F.col("weight") * budget, "total"), 9))
     plan = (totals.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
             .withColumn("repeats", F.coalesce(repeats, F.lit(1.0)))
             .select("source", "total", "weight", "repeats"))
@@ -95,7 +95,7 @@ def mixing_schedule(docs: DataFrame, max_repeats: float | None = 2.0, target_ent
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("repeats").cast("int") - 1)))
               .withColumn("order", F.xxhash64(F.lit(seed), "pass", "doc_id")))
     bits = range_bits(sum(r["rows"] for r in found))
-    at = (F.col("pass") * F.col("total") + F.col("start")) / (F.col("repeats") * F.col("total"))
+    at = F.try_divide(F.col("pass") * F.col("total") + F.col("start"), F.col("repeats") * F.col("total"))
     blocks = max(1, math.ceil(budget / block_words))
     read = (running(passes, ["source", "pass"], "order", "doc_id", "start", bits, F.col("n_words"))
             .withColumn("at", F.coalesce(at, F.lit(0.0)))

@@ -41,7 +41,7 @@ class TokenLengths(dict):
     Once ``most`` pre-tokens are held, the cached ones are forgotten.
     """
 
-    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], most: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], most: int = 250_000) -> None:
         super().__init__(frequent)
         self.tokenizer, self.frequent, self.most = tokenizer, frequent, most
         self.whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
