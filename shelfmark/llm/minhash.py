@@ -78,13 +78,13 @@ def bit_sketches(signature: np.ndarray, sizes: np.ndarray, similarity: float) ->
     """Two bits of every signature value in four words, then a mismatch bound.
 
     Sets at least as similar as ``similarity`` differ in fewer positions than
-    the bound, by six standard deviations of what the set's filled ranges let
+    the bound, by four standard deviations of what the set's filled ranges let
     expect.  Small sets fill few ranges; their bound excludes nothing.
     """
     bits = ((signature >> np.uint64(5)) & np.uint64(3)).reshape(len(signature), 4, 32)
     words = (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
     filled = _BINS * (1 - np.exp(-sizes / _BINS))
-    share = 0.75 * (1 - similarity + 6 * np.sqrt(similarity * (1 - similarity) / filled))
+    share = 0.75 * (1 - similarity + 4 * np.sqrt(similarity * (1 - similarity) / filled))
     return np.column_stack([words.view(np.int64), np.ceil(_BINS * share).astype(np.int64)])
 
 
