@@ -39,7 +39,8 @@ def _probes(attempts: int = 64) -> np.ndarray:
 
 
 _PROBES = _probes()
-_MARKS = ["s0", "s1", "s2", "s3", "most"]
+_BIT_WORDS, _PARITY_WORDS = ["s0", "s1", "s2", "s3"], ["p0", "p1", "p2", "p3"]
+_MARKS = [*_BIT_WORDS, "most", *_PARITY_WORDS]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -88,11 +89,30 @@ def bit_sketches(signature: np.ndarray, sizes: np.ndarray, similarity: float) ->
     return np.column_stack([words.view(np.int64), np.ceil(_BINS * share).astype(np.int64)])
 
 
-def _mismatches(a: str, b: str) -> str:
-    """SQL: positions in which two bit sketches differ."""
-    return " + ".join(
-        f"bit_count((({a}{k} ^ {b}{k}) | shiftrightunsigned({a}{k} ^ {b}{k}, 1)) & 6148914691236517205L)"
-        for k in range(4))
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """Four words of bits: how many values of a set fall on each of 256 places, odd or even.
+
+    A value that only one of two sets has changes one bit, so two sketches never
+    differ in more bits than the sets differ in values.
+    """
+    counts = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, size_a: str, size_b: str, percent: int) -> str:
+    """SQL: whether sizes and sketches of two sets allow a similarity of ``percent``.
+
+    Sets with a Jaccard similarity of s differ in at most (1 - s) / (1 + s) of
+    their summed sizes.  That bound and the one on sizes are exact; they decide
+    for small sets, and the bit sketches for large ones.
+    """
+    differ = " + ".join(
+        f"bit_count((({a}{w} ^ {b}{w}) | shiftrightunsigned({a}{w} ^ {b}{w}, 1)) & 6148914691236517205L)"
+        for w in _BIT_WORDS)
+    odd = " + ".join(f"bit_count({a}{w} ^ {b}{w})" for w in _PARITY_WORDS)
+    return (f"100 * least({size_a}, {size_b}) >= {percent} * greatest({size_a}, {size_b})"
+            f" and {100 + percent} * ({odd}) <= {100 - percent} * ({size_a} + {size_b})"
+            f" and {differ} <= greatest({a}most, {b}most)")
 
 
 def _sketcher(similarity: float):
@@ -105,12 +125,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         whole = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
         keys = np.zeros((len(sets), _BINS // _BAND), dtype=np.int64)
-        marks = np.zeros((len(sets), 5), dtype=np.int64)
+        marks = np.zeros((len(sets), len(_MARKS)), dtype=np.int64)
         some = np.flatnonzero(sizes)
         if len(some):
             signature = signatures([sets[i] for i in some])
             keys[some] = band_keys(signature)
-            marks[some] = bit_sketches(signature, sizes[some], similarity)
+            marks[some, :5] = bit_sketches(signature, sizes[some], similarity)
+            marks[some, 5:] = [parity_sketch(sets[i]) for i in some]
         lengths = np.where(sizes > 0, keys.shape[1], 0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(whole.view(np.int64)),
@@ -191,8 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         *(F.col(m).alias(f"a_{m}") for m in _MARKS))
     across = (outer.join(split, "bucket")
               .where("component_a <> component and (component = main or a < id)")
-              .where(f"100 * least(n_a, n) >= {percent} * greatest(n_a, n)")
-              .where(f"{_mismatches('a_s', 's')} <= greatest(a_most, most)")
+              .where(_may_link("a_", "", "n_a", "n", percent))
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
     more = materialize(_linked(docs, across, percent))
