@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.session import materialize
+from shelfmark.llm.corpus import stored
+
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours is never gathered in one place; the number of rounds grows with
     the logarithm of the longest path.  Nodes without an edge do not appear.
     """
-    down = materialize(edges.where("a <> b")
+    down = stored(edges.where("a <> b")
                        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
     while True:
@@ -31,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .where("u <> v").distinct())
-        large = materialize(large)
+        large = stored(large)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))))
-        down = materialize(small.distinct())
+        down = stored(small.distinct())

@@ -7,12 +7,26 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import run_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return that table.
+
+    Like a checkpoint this cuts the lineage and survives lost executors.  Spark
+    also learns the table's size, so it reads small ones in few tasks and joins
+    them without a shuffle.
+    """
+    path = run_dir(df.sparkSession, "corpus-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def range_bits(rows: int, rows_per_range: int = 200_000) -> int:
     """Bits of a hash that cut ``rows`` rows into ranges of about the given size."""
     return max(8, math.ceil(math.log2(max(1, rows / rows_per_range))))

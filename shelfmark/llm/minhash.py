@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
-from shelfmark.llm.corpus import read_table
+from shelfmark.llm.corpus import read_table, stored
 from shelfmark.llm.text_arrays import mix, shingle_sets
-from shelfmark.session import materialize
 
 _BINS = 128
 _BAND = 4
@@ -182,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     without a ``doc_id`` links with nothing, has a null component and is kept.
     """
     docs = docs.select("doc_id", "text")
-    sketched = materialize(docs.mapInArrow(
+    sketched = stored(docs.mapInArrow(
         _sketcher(percent / 100), "doc_id long, n_shingles long, set_id long, bands array<long>, "
         + ", ".join(f"{m} long" for m in _MARKS)))
     classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "n_shingles")
@@ -192,21 +191,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     hubs = (members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
             .where("hub <> _last").drop("_last"))
-    shared = materialize(members.join(hubs, "bucket"))
+    shared = stored(members.join(hubs, "bucket"))
     stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = materialize(_linked(docs, stars, percent))
+    links = stored(_linked(docs, stars, percent))
     groups = connected_components(links)
 
     # Buckets that still hold several components: compare across them, but only
     # sets whose sizes and bit sketches allow the similarity.
     placed = (shared.join(groups, shared["id"] == groups["node"], "left")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
-    placed = materialize(placed)
+    placed = stored(placed)
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
                                         F.count(F.lit(1)).alias("parts"))
             .where("parts > 1").drop("parts"))
-    split = materialize(placed.join(main, "bucket").join(classes.select("id", *_MARKS), "id"))
+    split = stored(placed.join(main, "bucket").join(classes.select("id", *_MARKS), "id"))
     outer = split.where("component <> main").select(
         "bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"),
         *(F.col(m).alias(f"a_{m}") for m in _MARKS))
@@ -215,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
               .where(_may_link("a_", "", "n_a", "n", percent))
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
-    more = materialize(_linked(docs, across, percent))
+    more = stored(_linked(docs, across, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
