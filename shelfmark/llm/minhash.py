@@ -38,7 +38,8 @@ def _probes(attempts: int = 64) -> np.ndarray:
 
 
 _PROBES = _probes()
-_BIT_WORDS, _PARITY_WORDS = ["s0", "s1", "s2", "s3"], ["p0", "p1", "p2", "p3"]
+_PLACES = 1024  # of the parity sketch
+_BIT_WORDS, _PARITY_WORDS = [f"s{i}" for i in range(4)], [f"p{i}" for i in range(_PLACES // 64)]
 _MARKS = [*_BIT_WORDS, "most", *_PARITY_WORDS]
 
 
@@ -89,12 +90,12 @@ def bit_sketches(signature: np.ndarray, sizes: np.ndarray, similarity: float) ->
 
 
 def parity_sketch(found: np.ndarray) -> np.ndarray:
-    """Four words of bits: how many values of a set fall on each of 256 places, odd or even.
+    """Words of bits: how many values of a set fall on each of 1024 places, odd or even.
 
     A value that only one of two sets has changes one bit, so two sketches never
     differ in more bits than the sets differ in values.
     """
-    counts = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256)
+    counts = np.bincount((found & np.uint64(_PLACES - 1)).astype(np.int64), minlength=_PLACES)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -197,7 +198,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = connected_components(links)
 
     # Buckets that still hold several components: compare across them, but only
-    # sets whose sizes and bit sketches allow the similarity.
+    # sets whose sizes and bit sketches allow the similarity, and each pair only in
+    # the first bucket that it shares.
     placed = (shared.join(groups, shared["id"] == groups["node"], "left")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
     placed = stored(placed)
@@ -205,13 +207,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     main = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"),
                                         F.count(F.lit(1)).alias("parts"))
             .where("parts > 1").drop("parts"))
-    split = stored(placed.join(main, "bucket").join(classes.select("id", *_MARKS), "id"))
+    split = stored(placed.join(main, "bucket").join(classes.select("id", "bands", *_MARKS), "id"))
     outer = split.where("component <> main").select(
         "bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"),
-        *(F.col(m).alias(f"a_{m}") for m in _MARKS))
+        F.col("bands").alias("bands_a"), *(F.col(m).alias(f"a_{m}") for m in _MARKS))
     across = (outer.join(split, "bucket")
               .where("component_a <> component and (component = main or a < id)")
               .where(_may_link("a_", "", "n_a", "n", percent))
+              .where("array_intersect(bands_a, bands)[0] = bucket")
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
               .join(stars, ["a", "b"], "left_anti"))
     more = stored(_linked(docs, across, percent))
