@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 from operator import add
 
 import numpy as np
@@ -28,6 +29,8 @@ from shelfmark.llm.corpus import read_table
 
 _SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(" *[^ ]+| +")
+_SHORT = 64  # most characters of a word whose agenda is a plain list
+_NEVER = float("inf")
 
 
 class MergeDropout:
@@ -56,8 +59,33 @@ class MergeDropout:
         self.words = [_Words(self, v) for v in range(variants)]
 
     def segment(self, word: str, variant: int) -> list[str]:
-        """The pieces of one word; spaces in it are already marks."""
+        """The pieces of one word; spaces in it are already marks.
+
+        The agenda of a short word is a plain list, which is faster to search than a
+        heap is to keep; a long word needs the heap.  Both give the same pieces.
+        """
         salt = (self.seed * 31 + variant) * 65_537 & 0x7FFFFFFF
+        return (self._segment_short if len(word) <= _SHORT else self._segment_long)(word, salt)
+
+    def _segment_short(self, word: str, salt: int) -> list[str]:
+        pieces, places = list(word), list(range(len(word)))
+        rank, skipped = self.rank.get, self.skipped
+        agenda = list(map(rank, map(add, word, word[1:]), repeat(_NEVER)))
+        while agenda and (best := min(agenda)) < _NEVER:
+            i = agenda.index(best)
+            piece = pieces[i] + pieces[i + 1]
+            if skipped and xxh32_intdigest(piece, salt + places[i]) < skipped:
+                agenda[i] = _NEVER
+                continue
+            pieces[i] = piece
+            del pieces[i + 1], places[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(piece + pieces[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = rank(pieces[i - 1] + piece, _NEVER)
+        return pieces
+
+    def _segment_long(self, word: str, salt: int) -> list[str]:
         pieces: list[str] = list(word)
         rank, skipped = self.rank.get, self.skipped
         last = len(pieces)
@@ -119,10 +147,11 @@ class _Words(dict):
         owner = self.owner
         # A mark that stands in the text itself must not be read as a space.
         marked = word.replace(_SPACE, "\0\0").replace(" ", _SPACE)
-        ids: list[int] = []
-        for piece in owner.segment(marked, self.variant):
-            known = owner.ids.get(piece)
-            ids += [known] if known is not None else [owner.byte_ids[b] for b in piece.encode()]
+        pieces = owner.segment(marked, self.variant)
+        ids = list(map(owner.ids.get, pieces))
+        if None in ids:
+            ids = [i for piece, known in zip(pieces, ids)
+                   for i in ([known] if known is not None else [owner.byte_ids[b] for b in piece.encode()])]
         if _SPACE in word:
             zero, mark = owner.byte_ids[0], [owner.byte_ids[b] for b in _SPACE.encode()]
             ids = self._restore(word, zero, mark, ids)

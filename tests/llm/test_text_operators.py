@@ -85,6 +85,8 @@ def test_merge_dropout_decodes_and_varies(spark, texts):
     for text in [*some, "mark ▁ and \0 ▁\0"]:
         assert varied.decode(varied.encode(text, 5)) == text
     assert len({tuple(varied.encode(some[0], k).tolist()) for k in range(4)}) > 1
+    for word in {w for text in some for w in text.split()}:
+        assert varied._segment_short(word, 9) == varied._segment_long(word, 9)
     rows = merge_dropout.encode_texts(_frame(spark, texts), path).collect()
     assert len(rows) == len(texts) and all(r.lossless and r.n_tokens == len(r.token_ids) for r in rows)
 
