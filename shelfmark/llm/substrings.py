@@ -317,7 +317,7 @@ def _match(table: pa.Table) -> pa.Table:
     return pa.table([table["bucket"], table["page"], sent], schema=_SENT)
 
 
-def _remove(buckets: int):
+def _remove(buckets: int, whole_characters: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, page in _pages(batches):
             _, of_run, cut = page.strings(_shared_anchors(row, page, buckets), buckets)
@@ -342,7 +342,10 @@ def _remove(buckets: int):
             for doc, a, b in zip(page.ids.tolist(), page.bounds[:-1], page.bounds[1:]):
                 cut_out = gone[a:b]
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], cut_out, [False]]).astype(np.int8)))
-                out.append((doc, int(b - a), edges.tolist(), page.data[a:b][~cut_out].tobytes()))
+                kept = page.data[a:b][~cut_out].tobytes()
+                if whole_characters:
+                    kept = kept.decode("utf-8", "ignore").encode()
+                out.append((doc, int(b - a), edges.tolist(), kept))
             ids, sizes, spans, kept = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.int64())),
@@ -350,7 +353,7 @@ def _remove(buckets: int):
     return remove
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Cut out of every text the passages that a document with a smaller id has.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Texts are UTF-8
@@ -358,7 +361,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id``: ``doc_id``, ``n_bytes``, ``removed`` (bounds of the removed runs:
     start, end, start, end and so on) and ``kept`` (the other bytes).  What is
     removed depends on the input alone, not on what is left of other documents.
-    Rows that repeat a ``doc_id`` do not shorten each other.
+    Rows that repeat a ``doc_id`` do not shorten each other.  With
+    ``whole_characters``, ``kept`` also loses what is left of a character cut in part.
     """
     pages = materialize(docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         _pack, "page long, bytes long, ids binary, sizes binary, text binary"))
@@ -374,7 +378,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     answers = (marked.mapInArrow(_send_strings(buckets), _SENT_DDL).groupBy("bucket")
                .applyInArrow(_match, _SENT_DDL))
     return (marked.join(collected(answers, "answers"), "page", "left")
-            .mapInArrow(_remove(buckets), "doc_id long, n_bytes long, removed array<long>, kept binary"))
+            .mapInArrow(_remove(buckets, whole_characters), "doc_id long, n_bytes long, removed array<long>, kept binary"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,12 +389,6 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
                       (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [kept.decode("utf-8", "ignore") for kept in batch.column("kept").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without the passages that earlier ones have.
 
@@ -399,7 +397,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     ``doc_id`` one stays; rows without one stay as they are.
     """
     known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    left = remove_repeats(known).select("doc_id", "kept").mapInArrow(_as_text, "doc_id long, text string")
+    left = remove_repeats(known, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     cut = known.drop("text").join(left, "doc_id")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
