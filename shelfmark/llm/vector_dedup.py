@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by an inverted multi-index.
 
 Each half of a vector has its own codebook; a pair of code words is a cell of a
-product grid.  A vector is filed in one cell and visits several: cells in order
-of the summed distance of their two code words, which is the order a
-multi-sequence traversal yields.  How many it visits is set by measurement: a few
-vectors are compared with all others, and the traversal must reach the cells of
-the wanted share of their true partners.  All pairs that meet are verified.
+product grid.  A vector is filed in the cell of its nearest words.  A partner in
+another cell lies beyond the planes between that cell's words and all others, so
+the distances to these planes bound how near it can be.  A vector visits every
+cell that can hold a partner, and all pairs that meet are verified: no link is
+missed, however rare links are.
 
 A dense group has too many pairs to write down, so tasks return each vector's
 number of links and a spanning forest of the links instead of the pairs.
@@ -26,7 +26,8 @@ from shelfmark.llm.corpus import read_table
 from shelfmark.llm.vectors import is_finite, matrix
 from shelfmark.session import materialize
 
-_BLOCK = 500
+_BLOCK = 8_000  # vectors of a cell, or visitors, that one task holds
+_ROWS = 500  # visitors compared at a time
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -48,26 +49,46 @@ def _codebook(rows: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     return words
 
 
+def _squared_gaps(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Lower bounds of the squared distance from each row to whatever is filed under each word.
+
+    All that is filed under a word is at least as near to it as to any other word,
+    so a row is at least as far from it as from the plane halfway between the two.
+    """
+    far, gaps = _distances(rows, words), np.zeros((len(rows), len(words)))
+    for word, to_word in zip(words, far.T):
+        apart = np.sqrt(((words - word) ** 2).sum(axis=1))
+        gaps = np.maximum(gaps, np.where(apart > 1e-6, (far - to_word[:, None]) / (2 * np.maximum(apart, 1e-6)), 0))
+    return gaps ** 2
+
+
 @dataclass
 class ProductGrid:
-    """Codebooks of the two vector halves, and how many cells a vector visits."""
+    """Codebooks of the two vector halves."""
 
     left: np.ndarray
     right: np.ndarray
-    visits: int = 1
 
     @classmethod
     def fit(cls, rows: np.ndarray, size: int) -> ProductGrid:
         half = rows.shape[1] // 2
         return cls(_codebook(rows[:, :half], size), _codebook(rows[:, half:], size))
 
-    def ranking(self, rows: np.ndarray) -> np.ndarray:
-        """All cells for each row, nearest first; the first one is its own."""
+    def _halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half, width = self.left.shape[1], self.left.shape[1] + self.right.shape[1]
         rows = np.pad(rows, ((0, 0), (0, max(0, width - rows.shape[1]))))[:, :width]
-        total = (_distances(rows[:, :half], self.left)[:, :, None]
-                 + _distances(rows[:, half:], self.right)[:, None, :])
-        return total.reshape(len(rows), len(self.left) * len(self.right)).argsort(axis=1, kind="stable")
+        return rows[:, :half], rows[:, half:]
+
+    def home(self, rows: np.ndarray) -> np.ndarray:
+        """The cell in which each row is filed."""
+        left, right = self._halves(rows)
+        return _distances(left, self.left).argmin(axis=1) * len(self.right) + _distances(right, self.right).argmin(axis=1)
+
+    def reachable(self, rows: np.ndarray, least: float) -> np.ndarray:
+        """For each unit row and cell, whether the cell can hold a partner of cosine ``least``."""
+        left, right = self._halves(rows)
+        gaps = _squared_gaps(left, self.left)[:, :, None] + _squared_gaps(right, self.right)[:, None, :]
+        return gaps.reshape(len(rows), -1) <= 2 - 2 * least + 1e-6  # room for rounding
 
 
 def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -84,65 +105,44 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _verify(grid: ProductGrid, least: float):
+def _verify(least: float):
     """Links between a cell's own vectors and its visitors.
 
-    A pair meets in both vectors' cells if each visits the other's; it then
-    counts for the visitor alone, otherwise for both.
+    Vectors of two cells meet once, and the link counts for both; those of one cell
+    meet as visitor and as own vector in both orders, and it counts for the visitor.
     """
     def verify(table: pa.Table) -> pa.Table:
         visiting = np.asarray(table["visits"])
         ids, copies = np.asarray(table["id"]), np.asarray(table["copies"])
-        rows, home = unit_rows(matrix(table["vector"])), np.asarray(table["home"])
         guests, own = np.flatnonzero(visiting), np.flatnonzero(~visiting)
         if not len(guests) or not len(own):
             return pa.table({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
-        linked = (rows[guests] @ rows[own].T >= least) & (ids[guests][:, None] != ids[own])
-        g, o = np.nonzero(linked)
+        rows = unit_rows(matrix(table["vector"]))
+        foreign = np.asarray(table["home"]) != np.asarray(table["cell"])
         links = np.zeros(len(ids), np.int64)
-        links[guests] = linked @ copies[own]
-        partners = np.unique(o)
-        reach = grid.ranking(rows[own[partners]])[:, :grid.visits]
-        returned = np.zeros((len(own), len(grid.left) * len(grid.right)), dtype=bool)
-        returned[partners[:, None], reach] = True
-        missed = ~returned[o, home[guests[g]]]
-        np.add.at(links, own[o[missed]], copies[guests[g[missed]]])
         # A vector can stand here twice, as its own cell's and as a visitor.
         known, node = np.unique(ids, return_inverse=True)
-        root = known[_spanning(len(known), node[guests[g]], node[own[o]])][node]
+        label, others = np.arange(len(known)), np.ascontiguousarray(rows[own].T)
+        for at in range(0, len(guests), _ROWS):
+            some = guests[at:at + _ROWS]
+            g, o = np.divmod(np.flatnonzero(rows[some] @ others >= least), len(own))
+            g, o = some[g], own[o]
+            apart = ids[g] != ids[o]
+            g, o = g[apart], o[apart]
+            if len(g):
+                np.add.at(links, g, copies[o])
+                both = foreign[g]
+                np.add.at(links, o[both], copies[g[both]])
+                label = _spanning(len(known), np.concatenate([node[g], np.arange(len(known))]),
+                                  np.concatenate([node[o], label]))
+        root = known[label][node]
         some = (links > 0) | (root != ids)
         return pa.table({"id": ids[some], "links": links[some], "root": root[some]})
     return verify
 
 
-def _calibrated(classes: DataFrame, grid: ProductGrid, least: float, recall: float, probes: int) -> ProductGrid:
-    """Set the number of visits so that known links are found at the wanted rate."""
-    asked = classes.orderBy(F.xxhash64("id")).limit(probes).select("id", "label", "vector").toArrow()
-    ids, labels, rows = np.asarray(asked["id"]), np.asarray(asked["label"]), unit_rows(matrix(asked["vector"]))
-    place = grid.ranking(rows).argsort(axis=1)
-
-    def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(place.shape[1], np.int64)
-        for batch in batches:
-            others = unit_rows(matrix(batch.column("vector"), rows.shape[1]))
-            same = (labels[:, None] == np.asarray(batch.column("label"))) & (ids[:, None] != np.asarray(batch.column("id")))
-            width = others.shape[1]
-            mine = np.pad(rows, ((0, 0), (0, width - rows.shape[1])))
-            q, o = np.nonzero(same & (mine @ others.T >= least))
-            np.add.at(counts, place[q, grid.ranking(others[o])[:, 0]] if len(o) else q, 1)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["place", "n"])
-
-    found = (classes.select("id", "label", "vector").mapInArrow(ranks, "place long, n long")
-             .groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect())
-    if not found:
-        return ProductGrid(grid.left, grid.right, max(1, place.shape[1] // 4))
-    share = np.cumsum([r["n"] for r in found]) / sum(r["n"] for r in found)
-    return ProductGrid(grid.left, grid.right, 1 + found[int(np.searchsorted(share, min(recall, share[-1])))]["place"])
-
-
-def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 1.0, sample: int = 20_000,
-                 probes: int = 500) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
+                 cell_rows: int = 4_000) -> DataFrame:
     """Link vectors of equal label whose cosine similarity is at least ``least``.
 
     Reads ``vec_id``, ``embedding`` and ``label``; other columns are ignored.
@@ -150,30 +150,37 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 1.0, s
     directly), ``component_id`` (the smallest ``vec_id`` that links lead to, its own
     included) and ``kept`` (whether that is its own).  Rows with a null ``vec_id`` or
     label, or a vector that is null, zero or not finite, link with nothing.
-    Codebooks are fitted on at most ``sample`` vectors, and ``probes`` vectors are
-    compared with all others to set the number of visited cells; every vector is
-    filed and searched.
+    Codebooks are fitted on at most ``sample`` vectors, for cells that hold about
+    ``cell_rows`` vectors of the largest label; both decide speed only, as every
+    vector is filed and searched.
     """
     vectors = materialize(vectors.select("vec_id", "embedding", "label"))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite("embedding")
               & F.exists("embedding", lambda x: x != 0))
     classes = materialize(vectors.where(usable).groupBy("label", F.col("embedding").alias("vector"))
                           .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    total = classes.count()
-    if not total:
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+    if not largest:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     known = classes.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
-    size = int(np.clip(np.sqrt(total / 250), 2, 1024))
-    grid = _calibrated(classes, ProductGrid.fit(unit_rows(matrix(known["vector"])), size), least, recall, probes)
+    size = int(np.clip(np.ceil(np.sqrt(largest / cell_rows)), 2, 1024))
+    grid = ProductGrid.fit(unit_rows(matrix(known["vector"])), size)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = grid.ranking(unit_rows(matrix(batch.column("vector"))))[:, :grid.visits].astype(np.int32)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * cells.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.ascontiguousarray(cells[:, 0])),
-                 pa.ListArray.from_arrays(offsets, cells.ravel())], [*batch.schema.names, "home", "cells"])
+        for whole in batches:
+            for at in range(0, len(whole), _ROWS):
+                batch = whole.slice(at, _ROWS)
+                rows = unit_rows(matrix(batch.column("vector")))
+                home, reach = grid.home(rows), grid.reachable(rows, least)
+                # Of two cells the one that stands first visits the other.
+                reach &= np.arange(reach.shape[1]) > home[:, None]
+                reach[np.arange(len(rows)), home] = True
+                offsets = np.concatenate([[0], np.cumsum(reach.sum(axis=1))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(home.astype(np.int32)),
+                     pa.ListArray.from_arrays(offsets, np.nonzero(reach)[1].astype(np.int32))],
+                    [*batch.schema.names, "home", "cells"])
 
     filed = materialize(classes.select("id", "label", "copies", "vector").mapInArrow(
         file, f"id long, label {classes.schema['label'].dataType.simpleString()}, copies long, vector {classes.schema['vector'].dataType.simpleString()}, home int, cells array<int>"))
@@ -191,7 +198,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 1.0, s
                             .select(*columns, F.lit(False).alias("visits"), F.pmod(spot, "own_blocks").alias("own_block"),
                                     every("guest_blocks").alias("guest_block"))))
     found = materialize(meeting.groupBy("label", "cell", "own_block", "guest_block")
-                        .applyInArrow(_verify(grid, least), "id long, links long, root long"))
+                        .applyInArrow(_verify(least), "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     results = (classes.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")

@@ -33,6 +33,21 @@ def test_near_vectors_match_all_pairs(spark, rows):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_rare_links_across_cells_are_found(spark):
+    draw = np.random.default_rng(11)
+    base = draw.normal(size=(6000, 16))
+    near = base[:30] + draw.normal(size=(30, 16)) * 0.3
+    rows = np.concatenate([base, near])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert 20 < links.sum() < 100
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    for options in ({}, {"cell_rows": 100}):
+        got = {r.vec_id: r.n_links for r in near_vectors(frame, **options).collect()}
+        assert [got[i] for i in range(len(rows))] == links.tolist()
+
+
 def test_top_matches_are_exact(spark, rows):
     whole = np.floor(rows * 3)
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, vector array<double>")
