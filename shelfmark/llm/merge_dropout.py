@@ -1,11 +1,16 @@
 """Varied but reproducible BPE segmentation, and its lossless decoding.
 
 Texts are segmented by a SentencePiece model's merges.  Candidate merges wait in
-an agenda, best score first; a keyed hash skips some of them, so the same word is
-cut in different ways, as merge-dropout does in training.  The hash depends on
-the seed, the variant, the place and the piece alone: a run that is repeated, or
-a task that is retried, gives the same tokens.  Whatever is skipped, the pieces
-spell the text, and characters without a piece are spelt in bytes.
+an agenda, best score first, and each one that is tried may be skipped, so the same
+word is cut in different ways, as merge-dropout does in training.  Every word of a
+text draws its own skips, from a generator keyed by the seed, the document, its
+text and the reading: a run that is repeated, or a task that is retried, gives the
+same tokens, and another reading of the same document gives others.  Whatever is
+skipped, the pieces spell the text, and characters without a piece are spelt in
+bytes.
+
+A word's pieces depend only on which of its tries are skipped.  They are cached by
+the word and these numbers, so caching does not limit how a word can be cut.
 """
 
 from __future__ import annotations
@@ -22,8 +27,9 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from xxhash import xxh32_intdigest
+from xxhash import xxh64_intdigest
 
 from shelfmark.llm.corpus import read_table
 
@@ -36,12 +42,11 @@ _NEVER = float("inf")
 class MergeDropout:
     """Encoder and decoder for a BPE model with byte pieces.
 
-    ``dropout`` is the share of merges skipped; each word has ``variants``
-    segmentations, dealt to its places in a text by the text's key.
+    ``dropout`` is the share of merges skipped.  About ``most`` segmentations of
+    words are cached, twice.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 7, variants: int = 4,
-                 most: int = 50_000) -> None:
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 7, most: int = 150_000) -> None:
         vocabulary = SentencePieceProcessor(model_proto=model)
         pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -54,51 +59,62 @@ class MergeDropout:
         self.spelt = [b"" if i in special else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b, i in enumerate(self.byte_ids):
             self.spelt[i] = bytes([b])
-        self.skipped = int(dropout * 2 ** 32)
-        self.seed, self.most = seed, most
-        self.words = [_Words(self, v) for v in range(variants)]
-
-    def segment(self, word: str, variant: int) -> list[str]:
-        """The pieces of one word; spaces in it are already marks.
-
-        The agenda of a short word is a plain list, which is faster to search than a
-        heap is to keep; a long word needs the heap.  Both give the same pieces.
+        self.dropout, self.seed, self.most = dropout, seed, most
+        #: Tries and token ids by word, or by word and skipped tries; when full it starts
+        #: anew, but what the last one held is still looked up.
+        self.cut: dict[str | tuple, tuple[int, bytes]] = {}
+        self.last: dict[str | tuple, tuple[int, bytes]] = {}
+
+    def segment(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
+        """The pieces of one word, and how many merges were tried; spaces are already marks.
+
+        ``skips`` has the numbers of the tries to skip, in order.  Whenever its last one
+        is reached, the next is added from ``gaps``, so that one always lies ahead.  The
+        agenda of a short word is a plain list, which is faster to search than a heap is
+        to keep; a long word needs the heap.  Both give the same pieces.
         """
-        salt = (self.seed * 31 + variant) * 65_537 & 0x7FFFFFFF
-        return (self._segment_short if len(word) <= _SHORT else self._segment_long)(word, salt)
+        return (self._segment_short if len(word) <= _SHORT else self._segment_long)(word, skips, gaps)
 
-    def _segment_short(self, word: str, salt: int) -> list[str]:
-        pieces, places = list(word), list(range(len(word)))
-        rank, skipped = self.rank.get, self.skipped
+    def _segment_short(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
+        pieces, rank = list(word), self.rank.get
         agenda = list(map(rank, map(add, word, word[1:]), repeat(_NEVER)))
+        tries, skipped = 0, 0
         while agenda and (best := min(agenda)) < _NEVER:
             i = agenda.index(best)
-            piece = pieces[i] + pieces[i + 1]
-            if skipped and xxh32_intdigest(piece, salt + places[i]) < skipped:
+            tries += 1
+            if tries > skips[skipped]:
                 agenda[i] = _NEVER
+                skipped += 1
+                if skipped == len(skips):
+                    skips.append(skips[-1] + next(gaps))
                 continue
-            pieces[i] = piece
-            del pieces[i + 1], places[i + 1], agenda[i]
+            pieces[i] = piece = pieces[i] + pieces[i + 1]
+            del pieces[i + 1], agenda[i]
             if i < len(agenda):
                 agenda[i] = rank(piece + pieces[i + 1], _NEVER)
             if i:
                 agenda[i - 1] = rank(pieces[i - 1] + piece, _NEVER)
-        return pieces
+        return pieces, tries
 
-    def _segment_long(self, word: str, salt: int) -> list[str]:
+    def _segment_long(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
         pieces: list[str] = list(word)
-        rank, skipped = self.rank.get, self.skipped
+        rank = self.rank.get
         last = len(pieces)
         after = list(range(1, len(pieces) + 1))
         before = list(range(-1, len(pieces) - 1))
         agenda = [(r, i, p) for i, p in enumerate(map(add, pieces, pieces[1:])) if (r := rank(p)) is not None]
         heapify(agenda)
+        tries, skipped = 0, 0
         while agenda:
             _, i, piece = heappop(agenda)
             j = after[i]
             if j >= last or not pieces[i] or pieces[i] + pieces[j] != piece:
                 continue  # one of its parts has been merged elsewhere
-            if skipped and xxh32_intdigest(piece, salt + i) < skipped:
+            tries += 1
+            if tries > skips[skipped]:
+                skipped += 1
+                if skipped == len(skips):
+                    skips.append(skips[-1] + next(gaps))
                 continue
             pieces[i], pieces[j] = piece, ""
             after[i] = k = after[j]
@@ -108,54 +124,58 @@ class MergeDropout:
                     heappush(agenda, (r, i, p))
             if (h := before[i]) >= 0 and (r := rank(p := pieces[h] + piece)) is not None:
                 heappush(agenda, (r, h, p))
-        return [p for p in pieces if p]
+        return [p for p in pieces if p], tries
+
+    def _gaps(self, draw: np.random.Generator) -> Iterator[int]:
+        """Distances from one skipped try to the next."""
+        while True:
+            yield from draw.geometric(self.dropout, 64).tolist()
 
-    def encode(self, text: str, key: int = 0) -> np.ndarray:
+    def encode(self, text: str, key: int | None = 0, reading: int | None = 0) -> np.ndarray:
         """Token ids of a text, as the model's own encoder gives them without dropout."""
         if not text:
             return np.zeros(0, np.int32)
-        found, n = _WORD.findall(" " + text), len(self.words)
-        parts: list[bytes] = [b""] * len(found)
-        for v in range(n):
-            parts[v::n] = map(self.words[(v + key) % n].__getitem__, found[v::n])
+        found = _WORD.findall(" " + text)
+        if self.dropout:
+            place = xxh64_intdigest(f"{self.seed} {key} {reading}")
+            draw = np.random.Generator(np.random.SFC64(xxh64_intdigest(text, place)))
+            firsts, gaps = (draw.geometric(self.dropout, len(found)) - 1).tolist(), self._gaps(draw)
+        else:
+            firsts, gaps = repeat(_NEVER), repeat(1)
+        parts = []
+        for word, first in zip(found, firsts):
+            known = self.cut.get(word)
+            if known is None or first < known[0]:
+                known = self._varied(word, first, gaps)
+            parts.append(known[1])
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that the ids spell."""
-        return b"".join(map(self.spelt.__getitem__, ids.tolist()))[1:].decode()
-
-
-class _Words(dict):
-    """Token ids of the words met lately in one variant.
-
-    When full it starts anew, but words of the last round are still looked up.
-    """
-
-    def __init__(self, owner: MergeDropout, variant: int) -> None:
-        super().__init__()
-        self.owner, self.variant = owner, variant
-        self.last: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.owner.most:
-            self.last = dict(self)
-            self.clear()
-        self[word] = out = self.last.get(word) or self._encoded(word)
-        return out
-
-    def _encoded(self, word: str) -> bytes:
-        owner = self.owner
+    def _varied(self, word: str, first: float, gaps: Iterator[int]) -> tuple[int, bytes]:
+        """Tries and token ids of a word whose first skipped try is ``first``."""
+        skips, place = [first], word
+        while (known := self.cut.get(place) or self.last.get(place)) and skips[-1] < known[0]:
+            place = (word, *skips)
+            skips.append(skips[-1] + next(gaps))
+        if not known:
+            known = self._encoded(word, skips, gaps)
+            place = (word, *skips[:-1]) if len(skips) > 1 else word
+        if len(self.cut) >= self.most:
+            self.last, self.cut = self.cut, {}
+        self.cut[place] = known
+        return known
+
+    def _encoded(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[int, bytes]:
         # A mark that stands in the text itself must not be read as a space.
         marked = word.replace(_SPACE, "\0\0").replace(" ", _SPACE)
-        pieces = owner.segment(marked, self.variant)
-        ids = list(map(owner.ids.get, pieces))
+        pieces, tries = self.segment(marked, skips, gaps)
+        ids = list(map(self.ids.get, pieces))
         if None in ids:
             ids = [i for piece, known in zip(pieces, ids)
-                   for i in ([known] if known is not None else [owner.byte_ids[b] for b in piece.encode()])]
+                   for i in ([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])]
         if _SPACE in word:
-            zero, mark = owner.byte_ids[0], [owner.byte_ids[b] for b in _SPACE.encode()]
+            zero, mark = self.byte_ids[0], [self.byte_ids[b] for b in _SPACE.encode()]
             ids = self._restore(word, zero, mark, ids)
-        return array("i", ids).tobytes()
+        return tries, array("i", ids).tobytes()
 
     @staticmethod
     def _restore(word: str, zero: int, mark: list[int], ids: list[int]) -> list[int]:
@@ -172,6 +192,10 @@ class _Words(dict):
             i += 1
         return out
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the ids spell."""
+        return b"".join(map(self.spelt.__getitem__, ids.tolist()))[1:].decode()
+
 
 @lru_cache(maxsize=2)
 def worker_encoder(model: bytes, dropout: float, seed: int) -> MergeDropout:
@@ -182,9 +206,10 @@ def worker_encoder(model: bytes, dropout: float, seed: int) -> MergeDropout:
 def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 7) -> DataFrame:
     """Segment every whole text with merge-dropout and check that it decodes.
 
-    Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
-    per input row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` (the ids
-    decode to the text).  A null or empty text has no tokens.
+    Reads ``doc_id``, ``text`` and, if there is one, ``reading``, which tells apart
+    the times a document is read; other columns are ignored.  Returns one row per
+    input row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` (the ids decode
+    to the text).  A null or empty text has no tokens.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -195,8 +220,8 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
             for at in range(0, len(whole), 500):  # keeps a batch of long texts small
                 batch = whole.slice(at, 500)
                 found, exact = [], []
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = encoder.encode(text or "", doc_id or 0)
+                for doc_id, text, reading in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "reading"))):
+                    ids = encoder.encode(text or "", doc_id, reading)
                     found.append(ids)
                     exact.append(encoder.decode(ids) == (text or ""))
                 sizes = np.array([len(ids) for ids in found], np.int32)
@@ -206,7 +231,8 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
                      pa.array(sizes), pa.array(exact, pa.bool_())],
                     ["doc_id", "token_ids", "n_tokens", "lossless"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    reading = F.col("reading") if "reading" in docs.columns else F.lit(0)
+    return docs.select("doc_id", "text", reading.alias("reading")).mapInArrow(
         encode, "doc_id long, token_ids array<int>, n_tokens int, lossless boolean")
 
 

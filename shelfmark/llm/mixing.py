@@ -114,10 +114,13 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as the schedule reads them: repeated by weight, in block order.
 
+    A column ``reading`` is added that differs each time a document is read.
     Of rows that repeat a ``doc_id`` one is read; rows without one are left out of
     the mixture, as nothing tells them apart.
     """
     docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    schedule = mixing_schedule(docs).select("doc_id", "block", "place")
+    schedule = mixing_schedule(docs).select(
+        "doc_id", "block", "place", F.xxhash64("block", "place").alias("reading"))
+    docs = docs.drop("reading")
     return (docs.join(schedule, "doc_id").repartitionByRange("block", "place")
-            .sortWithinPartitions("block", "place").select(*docs.columns))
+            .sortWithinPartitions("block", "place").select(*docs.columns, "reading"))

@@ -4,6 +4,7 @@ Every table has odd rows: null and empty texts, repeated rows, null ids and
 extra columns.
 """
 
+import itertools
 import os
 import random
 import re
@@ -86,11 +87,34 @@ def test_merge_dropout_decodes_and_varies(spark, texts):
         assert varied.decode(varied.encode(text, 5)) == text
     assert len({tuple(varied.encode(some[0], k).tolist()) for k in range(4)}) > 1
     for word in {w for text in some for w in text.split()}:
-        assert varied._segment_short(word, 9) == varied._segment_long(word, 9)
+        for skips in ([0, 2], [1], [3, 4, 9]):
+            assert (varied._segment_short(word, skips[:], itertools.repeat(3))
+                    == varied._segment_long(word, skips[:], itertools.repeat(3)))
     rows = merge_dropout.encode_texts(_frame(spark, texts), path).collect()
     assert len(rows) == len(texts) and all(r.lossless and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_merge_dropout_varies_every_occurrence(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = file.read()
+    varied, small = merge_dropout.MergeDropout(model), merge_dropout.MergeDropout(model, most=5)
+    cuts = {tuple(varied.encode("international", k).tolist()) for k in range(2000)}
+    assert len(cuts) > 20
+    tries = varied.segment("▁international", [float("inf")], itertools.repeat(1))[1]
+    plain = merge_dropout.MergeDropout(model, 0.0).encode("international").tolist()
+    same = sum(varied.encode("international", k).tolist() == plain for k in range(4000)) / 4000
+    assert same > 0.9 ** tries - 0.03
+    text = "the international library of the northern towns " * 20
+    assert varied.encode(text, 1).tolist() == small.encode(text, 1).tolist()  # whatever is cached
+    docs = spark.createDataFrame([(1, text, n) for n in range(3)], "doc_id long, text string, reading long")
+    assert len({tuple(r.token_ids) for r in merge_dropout.encode_texts(docs, path).collect()}) == 3
+    mixed = mixing.mix_documents(spark, spark.createDataFrame(
+        [(i, text, "large" if i else "small") for i in range(9)], "doc_id long, text string, source string"), "")
+    read = merge_dropout.encode_texts(mixed, path).where("doc_id = 0").collect()
+    assert len(read) == len({tuple(r.token_ids) for r in read}) == 2
+
+
 def test_license_places_match_word_search(spark):
     given = [
         "", None, "MIT License, mit-license; the MIT licensed", "CC BY 4.0 and cc by-nc 4.0",
