@@ -22,62 +22,158 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-_VERSION = "(?: version| v| ver)?"
-_SAYS = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
+_VERSION = "(?: ?version| ?ver| ?v)?"
+_GRANTED = "(?:licen[sc]ed|released|distributed|available|published|provided|covered|redistributed|shared|issued) "
+_SAYS = _GRANTED + "under (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
 _TAG = "spdx license identifier "
+_SUFFIX = "(?: only| or later| or any later version)?"
+#: Short names that mean a license wherever they stand with a version.
+_CLEAR = {"agpl", "lgpl", "gpl", "gfdl", "mpl", "cddl", "eupl", "cecill"}
+
+
+def _numbered(label: str, keyword: str, name: str, short: str, versions: str) -> list[tuple[str, str, str, str]]:
+    """One license for each version: by its long name, and by its short one (joined or not)."""
+    found = []
+    for version in versions.split():
+        major, _, minor = version.partition(".")
+        digits = f"{major}(?: 0)?" if minor == "0" else f"{major} {minor}" if minor else major
+        if name:
+            found.append((f"{label}-{version}", keyword, f"{name}(?:{_VERSION} ?{digits})", ""))
+        if short:
+            pattern = f"{short}{_VERSION} ?{digits}{_SUFFIX}"
+            found.append((f"{label}-{version}", short, pattern if short in _CLEAR else "", pattern))
+    return found
+
 
 #: Licenses as (label, keyword, title pattern, identifier pattern).  Patterns are
-#: over lower-case words with one space between them; the keyword is in every
-#: text that the title or the identifier can match.
+#: over lower-case words with one space between them; the keyword starts a word in
+#: every text that the title or the identifier can match.
 LICENSES = [
-    ("agpl-3.0", "agpl", "agpl", f"agpl{_VERSION} ?3(?: 0)?(?: only| or later)?"),
-    ("agpl-3.0", "affero", f"(?:gnu )?affero general public license(?:{_VERSION} 3(?: 0)?)?", ""),
-    ("lgpl-2.1", "lgpl", "", f"lgpl{_VERSION} ?2 1(?: only| or later)?"),
-    ("lgpl-3.0", "lgpl", "", f"lgpl{_VERSION} ?3(?: 0)?(?: only| or later)?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public license", ""),
-    ("lgpl-2.1", "lesser", f"(?:gnu )?lesser general public license{_VERSION} 2 1", ""),
-    ("lgpl-3.0", "lesser", f"(?:gnu )?lesser general public license{_VERSION} 3(?: 0)?", ""),
-    ("gpl-2.0", "gpl", "", f"gpl{_VERSION} ?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3.0", "gpl", "", f"gpl{_VERSION} ?3(?: 0)?(?: only| or later)?"),
-    ("gpl-2.0", "general", f"(?:gnu )?general public license{_VERSION} 2(?: 0)?", ""),
-    ("gpl-3.0", "general", f"(?:gnu )?general public license{_VERSION} 3(?: 0)?", ""),
-    ("gfdl-1.3", "free documentation", f"(?:gnu )?free documentation license(?:{_VERSION} 1 3)?", "gfdl 1 3"),
-    ("apache-1.1", "apache", f"apache (?:software )?license{_VERSION} 1 1", "apache 1 1"),
-    ("apache-2.0", "apache", f"apache (?:software )?license{_VERSION} 2(?: 0)?", "apache 2 0"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?", "bsd 2 clause"),
-    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?", "bsd 3 clause"),
-    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?", "bsd 4 clause"),
-    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)(?: license)?", "0bsd"),
-    ("mit-0", "mit no", "mit no attribution(?: license)?", ""),
+    *_numbered("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", "agpl", "1.0 3.0"),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", ""),
+    ("agpl", "agpl", "agpl", ""),
+    *_numbered("lgpl", "lesser general", "(?:gnu )?lesser general public licen[sc]e", "lgpl", "2.1 3.0"),
+    *_numbered("lgpl", "library general", "(?:gnu )?library general public licen[sc]e", "lgpl", "2.0"),
+    ("lgpl", "lesser general", "(?:gnu )?lesser general public licen[sc]e", ""),
+    ("lgpl", "library general", "(?:gnu )?library general public licen[sc]e", ""),
+    ("lgpl", "lgpl", "lgpl", ""),
+    *_numbered("gpl", "general public", "(?:gnu )?general public licen[sc]e", "gpl", "1.0 2.0 3.0"),
+    *_numbered("gpl", "gnu", "gnu gpl", "", "1.0 2.0 3.0"),
+    ("gpl", "gnu", "gnu (?:gpl|general public licen[sc]e)", ""),
+    ("gpl", "gpl", "gpl", ""),
+    *_numbered("gfdl", "free documentation", "(?:gnu )?free documentation licen[sc]e", "gfdl", "1.1 1.2 1.3"),
+    ("gfdl", "free documentation", "(?:gnu )?free documentation licen[sc]e", ""),
+    ("gfdl", "gfdl", "", "gfdl"),
+    *_numbered("apache", "apache", "apache (?:software )?licen[sc]e", "apache", "1.0 1.1 2.0"),
+    ("bsd", "bsd", "bsd(?: style)? licen[sc]e", "bsd"),
+    ("bsd-1-clause", "bsd", "(?:bsd 1 clause|1 clause bsd)(?: licen[sc]e)?", "bsd 1 clause"),
+    ("bsd-2-clause", "2 clause", "2 clause bsd(?: licen[sc]e)?", ""),
+    ("bsd-2-clause", "simplified bsd", "simplified bsd(?: licen[sc]e)?", ""),
+    ("bsd-2-clause", "freebsd", "freebsd licen[sc]e", ""),
+    ("bsd-2-clause", "bsd", "bsd 2 clause(?: licen[sc]e)?", "bsd 2 clause"),
+    ("bsd-2-clause-patent", "bsd", "bsd 2 clause plus patent(?: licen[sc]e)?", "bsd 2 clause patent"),
+    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[sc]e)?", "bsd 3 clause"),
+    ("bsd-3-clause-clear", "bsd", "bsd 3 clause clear(?: licen[sc]e)?", "bsd 3 clause clear"),
+    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?", "bsd 4 clause"),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)(?: licen[sc]e)?", ""),
+    ("0bsd", "0bsd", "", "0bsd"),
+    ("mit", "expat", "expat licen[sc]e", ""),
+    ("mit-0", "mit no", "mit no attribution(?: licen[sc]e)?", ""),
     ("mit-0", "mit 0", "", "mit 0"),
-    ("x11", "x11", "x11 license", "x11"),
-    ("isc", "isc", "isc license", "isc"),
-    ("zlib", "zlib", "zlib(?: libpng)? license", "zlib"),
-    ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?", ""),
-    ("mpl-1.1", "mozilla", f"mozilla public license{_VERSION} 1 1", ""),
-    ("mpl-2.0", "mozilla", f"mozilla public license{_VERSION} 2(?: 0)?", ""),
-    ("mpl-2.0", "mpl", "", f"mpl{_VERSION} ?2 0"),
-    ("epl-1.0", "eclipse", f"eclipse public license{_VERSION} 1(?: 0)?", ""),
-    ("epl-2.0", "eclipse", f"eclipse public license{_VERSION} 2(?: 0)?", ""),
-    ("cddl-1.0", "common development", "common development and distribution license(?: version)?(?: 1 0)?", ""),
-    ("cpl-1.0", "common public", "common public license(?: version)?(?: 1 0)?", ""),
-    ("eupl-1.2", "european union", "european union public licen[cs]e(?: version)?(?: 1 2)?", ""),
-    ("artistic-2.0", "artistic", f"artistic license{_VERSION} 2(?: 0)?", "artistic 2 0"),
-    ("unlicense", "unlicense", "(?:the )?unlicense", "unlicense"),
+    ("x11", "x11", "x11 licen[sc]e", "x11"),
+    ("isc", "isc", "isc licen[sc]e", "isc"),
+    ("zlib", "zlib", "zlib(?: libpng)? licen[sc]e", "zlib"),
+    ("libpng", "libpng", "libpng licen[sc]e", "libpng(?: 2 0)?"),
+    ("bsl-1.0", "boost", "boost software licen[sc]e(?: version)?(?: 1 0)?", ""),
+    ("bsl-1.0", "bsl", "", "bsl 1 0"),
+    ("busl-1.1", "business source", "business source licen[sc]e(?: version)?(?: 1 1)?", ""),
+    ("busl-1.1", "busl", "", "busl 1 1"),
+    *_numbered("mpl", "mozilla", "mozilla public licen[sc]e", "mpl", "1.0 1.1 2.0"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e", ""),
+    *_numbered("epl", "eclipse", "eclipse public licen[sc]e", "epl", "1.0 2.0"),
+    ("epl", "eclipse", "eclipse public licen[sc]e", ""),
+    *_numbered("cddl", "common development", "common development and distribution licen[sc]e", "cddl", "1.0 1.1"),
+    ("cddl", "common development", "common development and distribution licen[sc]e", ""),
+    ("cpl-1.0", "common public", "common public licen[sc]e(?: version)?(?: 1 0)?", ""),
+    ("cpl-1.0", "cpl", "", "cpl 1 0"),
+    ("ipl-1.0", "ibm public", "ibm public licen[sc]e(?: version)?(?: 1 0)?", ""),
+    *_numbered("eupl", "european union", "european union public licen[sc]e", "eupl", "1.0 1.1 1.2"),
+    ("eupl", "european union", "european union public licen[sc]e", ""),
+    *_numbered("osl", "open software", "open software licen[sc]e", "osl", "1.0 2.0 2.1 3.0"),
+    *_numbered("afl", "academic free", "academic free licen[sc]e", "afl", "1.1 1.2 2.0 2.1 3.0"),
+    *_numbered("artistic", "artistic", "artistic licen[sc]e", "artistic", "1.0 2.0"),
+    ("artistic", "artistic", "artistic licen[sc]e", ""),
+    *_numbered("cecill", "cecill", "", "cecill", "1.0 1.1 2.0 2.1"),
+    ("cecill-b", "cecill b", "", "cecill b"),
+    ("cecill-c", "cecill c", "", "cecill c"),
+    ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl", "wtfpl"),
-    ("ofl-1.1", "open font", "(?:sil )?open font license(?: version)?(?: 1 1)?", ""),
-    ("odbl-1.0", "open database", "open (?:data commons )?(?:open )?database license", ""),
-    ("postgresql", "postgresql", "postgresql license", "postgresql"),
-    ("python-2.0", "python", "python (?:software foundation )?license(?: version)?(?: 2)?", "python 2 0"),
-    ("php-3.01", "php", "php license(?: version)?(?: 3 01)?", "php 3 01"),
-    ("ncsa", "ncsa", "(?:university of illinois )?ncsa (?:open source )?license", "ncsa"),
-    ("ms-pl", "microsoft", "microsoft public license", ""),
-    ("ms-rl", "microsoft", "microsoft reciprocal license", ""),
+    ("wtfpl", "do what the", "do what the f[a-z]* you want to public licen[sc]e", ""),
+    ("ofl-1.1", "open font", "open font licen[sc]e(?: version)?(?: 1 1)?", ""),
+    ("ofl-1.1", "sil open", "sil open font licen[sc]e(?: version)?(?: 1 1)?", ""),
+    ("ofl-1.1", "ofl", "", "ofl 1 1"),
+    ("odbl-1.0", "open database", "open database licen[sc]e", ""),
+    ("odbl-1.0", "open data commons", "open data commons (?:open )?database licen[sc]e", ""),
+    ("odbl-1.0", "odbl", "odbl", "odbl 1 0"),
+    ("odc-by-1.0", "open data commons", "open data commons attribution licen[sc]e", ""),
+    ("odc-by-1.0", "odc by", "", "odc by 1 0"),
+    ("pddl-1.0", "public domain dedication", "public domain dedication and licen[sc]e", ""),
+    ("pddl-1.0", "pddl", "", "pddl 1 0"),
+    ("postgresql", "postgresql", "postgresql licen[sc]e", "postgresql"),
+    ("python-2.0", "python", "python (?:software foundation )?licen[sc]e(?: version)?(?: 2)?", "python 2 0"),
+    ("python-2.0", "psf", "psf licen[sc]e", "psf 2 0"),
+    ("php-3.01", "php", "php licen[sc]e(?: version)?(?: 3 01)?", "php 3 01"),
+    ("ruby", "ruby", "ruby licen[sc]e", "ruby"),
+    ("vim", "vim", "vim licen[sc]e", "vim"),
+    ("curl", "curl", "curl licen[sc]e", "curl"),
+    ("openssl", "openssl", "openssl licen[sc]e", "openssl"),
+    ("ncsa", "ncsa", "ncsa (?:open source )?licen[sc]e", "ncsa"),
+    ("ncsa", "university of illinois", "university of illinois ncsa open source licen[sc]e", ""),
+    ("upl-1.0", "universal permissive", "universal permissive licen[sc]e(?: version)?(?: 1 0)?", ""),
+    ("upl-1.0", "upl", "", "upl 1 0"),
+    ("ms-pl", "microsoft", "microsoft public licen[sc]e", ""),
+    ("ms-pl", "ms pl", "ms pl", "ms pl"),
+    ("ms-rl", "microsoft", "microsoft reciprocal licen[sc]e", ""),
+    ("ms-rl", "ms rl", "ms rl", "ms rl"),
+    ("mulan-psl-2.0", "mulan", "mulan (?:permissive software licen[sc]e|psl)(?: v2| version 2)?", ""),
+    ("mulan-psl-2.0", "mulanpsl", "", "mulanpsl 2 0"),
+    ("sspl-1.0", "server side public", "server side public licen[sc]e(?: version)?(?: 1)?", ""),
+    ("sspl-1.0", "sspl", "", "sspl 1 0"),
+    ("elastic-2.0", "elastic", "elastic licen[sc]e(?: version)?(?: 2 0)?", "elastic 2 0"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0"),
-    ("public-domain", "public domain", "(?:dedicated to|released into|placed in) the public domain", ""),
+    ("cc0-1.0", "creative commons", "creative commons (?:zero|cc0)(?: 1 0)?(?: universal)?", ""),
+    ("public-domain", "dedicated to the public", "dedicated to the public domain", ""),
+    ("public-domain", "released into the public", "released into the public domain", ""),
+    ("public-domain", "placed in the public", "placed in the public domain", ""),
     ("all-rights-reserved", "all rights", "all rights reserved", ""),
 ]
 
+#: Sentences of license bodies and notices, which tell a license without its title.
+BODIES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0"),
+    ("apache-2.0", "www apache org licenses license 2 0"),
+    ("gpl", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+]
+
 #: Creative Commons terms: the words of the short name and of the long one.
 _CC_TERMS = {
     "by": "attribution",
@@ -94,8 +190,9 @@ _FIELDS = "array<struct<keyword:string,rules:array<struct<rank:int,label:string,
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules in order of priority: rank, label, keyword, pattern, trust.
 
-    Each license gives up to four: its tag, a grant naming it, its title and
-    its identifier next to the word license.
+    Each license gives up to five: its tag, grants naming its title or its
+    identifier, its title, and its identifier next to the word license.  A body
+    sentence is a rule of its own, with its first words as keyword.
     """
     found = []
     entries = list(LICENSES)
@@ -109,9 +206,16 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
         entries.append((f"cc-{short}", "cc by", f"cc {words}", ""))
         entries.append((f"cc-{short}", "creative commons", f"creative commons {title}", ""))
     entries += [(label, phrase, phrase, "") for phrase, label in BASE_PHRASES.items()]
+    # The word alone is frequent in German, so it makes no keyword.
+    found.append((0, "mit", "spdx", _TAG + "mit", 1.0))
+    for grant in ("under mit", "under the mit", "under an mit"):
+        found.append((1, "mit", grant, _GRANTED + grant, 0.95))
+    for label, sentence in BODIES:
+        found.append((1, label, " ".join(sentence.split()[:5]), sentence, 0.95))
     for label, keyword, title, identifier in entries:
         if identifier:
-            found.append((0, label, keyword, _TAG + identifier, 1.0))
+            found.append((0, label, "spdx", _TAG + identifier, 1.0))
+            found.append((1, label, keyword, _SAYS + identifier, 0.95))
             found.append((3, label, keyword, f"{identifier} licen[sc]e", 0.8))
         if title:
             found.append((1, label, keyword, _SAYS + title, 0.95))
@@ -174,7 +278,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     words = F.trim(F.regexp_replace(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
     cut = docs.select("doc_id", F.when(words == "", "").otherwise(F.concat(F.lit(" "), words)).alias("spaced"))
     keywords = sorted({rule[2] for rule in signature_rules()})
-    likely = f"(?i) (?:{'|'.join(keywords)})(?=[ 0-9]|$)"
+    likely = f"(?i) (?:{'|'.join(keywords)})(?=[ 0-9v]|$)"
     cut = cut.select("doc_id", F.expr(_count_words("spaced")).cast("long").alias("n_words"),
                      F.when(F.col("spaced").rlike(likely), F.concat(
                          F.translate("spaced", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),

@@ -135,6 +135,38 @@ def test_license_places_match_word_search(spark):
     assert rows[5].labels == "gpl,gpl-3.0"  # the longer title suppresses the shorter one
 
 
+def _example(pattern, full):
+    """A text that a rule's pattern matches: with its optional parts, or without."""
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\??)",
+                         lambda m: "" if m[2] and not full else m[1].split("|")[0 if full else -1], pattern)
+    return re.sub(r"(.)\?", r"\1" if full else "", pattern.replace("[sc]", "s").replace("[a-z]*", ""))
+
+
+def test_every_license_rule_finds_its_text(spark):
+    rules = licenses.signature_rules()
+    given = [(label, _example(pattern, full)) for _, label, _, pattern, _ in rules for full in (True, False)]
+    rows = licenses.detect_licenses(_frame(spark, [(i, t) for i, (_, t) in enumerate(given)])).collect()
+    found = {r.doc_id: r.labels.split(",") for r in rows}
+    assert [(label, text, found[i]) for i, (label, text) in enumerate(given) if label not in found[i]] == []
+
+
+def test_common_license_notices(spark):
+    given = {
+        "SPDX-License-Identifier: MIT": "mit", "It is GPLv3.": "gpl-3.0", "uses LGPLv2.1 code": "lgpl-2.1",
+        "released under GPL v3": "gpl-3.0", "a BSD license": "bsd", "SPDX-License-Identifier: 0BSD": "0bsd",
+        "SPDX-License-Identifier: GFDL-1.3": "gfdl-1.3", "Released under the MIT.": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"Software\"), to deal in the Software": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted": "isc",
+        "Wir fahren mit dem Zug": "",
+    }
+    rows = licenses.detect_licenses(_frame(spark, list(enumerate(given)))).collect()
+    assert [r.labels for r in sorted(rows, key=lambda r: r.doc_id)] == list(given.values())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = spark.createDataFrame([(i, i // 4 if i < 400 else None) for i in range(1003)], "doc_id long, link long")
     placed = sharding.balanced_shards(rows, 10).toPandas()
