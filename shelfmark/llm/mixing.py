@@ -115,12 +115,14 @@ def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """The documents as the schedule reads them: repeated by weight, in block order.
 
     A column ``reading`` is added that differs each time a document is read.
-    Of rows that repeat a ``doc_id`` one is read; rows without one are left out of
-    the mixture, as nothing tells them apart.
+    Of rows that repeat a ``doc_id`` one is read; each row without one is read too.
     """
-    docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    schedule = mixing_schedule(docs).select(
-        "doc_id", "block", "place", F.xxhash64("block", "place").alias("reading"))
     docs = docs.drop("reading")
-    return (docs.join(schedule, "doc_id").repartitionByRange("block", "place")
+    # Numbers tell rows without an id apart; they are stored, as another run could deal them anew.
+    unnamed = materialize(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id() + 1))
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("_row", F.lit(0).cast("long"))
+    keyed = named.unionByName(unnamed).withColumn("_key", F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "_row"))
+    schedule = mixing_schedule(keyed.select(F.col("_key").alias("doc_id"), "source", "text")).select(
+        F.col("doc_id").alias("_key"), "block", "place", F.xxhash64("block", "place").alias("reading"))
+    return (keyed.join(schedule, "_key").repartitionByRange("block", "place")
             .sortWithinPartitions("block", "place").select(*docs.columns, "reading"))

@@ -197,6 +197,13 @@ def test_mixture_reads_all_and_meets_weights(spark):
     assert abs(mixing.entropy(mixing.tempered([0.9, 0.1], even)) - 0.5) < 1e-9
 
 
+def test_mixture_reads_documents_without_an_id(spark):
+    docs = _frame(spark, [(1, "a b"), (None, "c d"), (None, "c d"), (None, "e f"), (0, "g h")])
+    read = mixing.mix_documents(spark, docs, "").collect()
+    assert {r.text for r in read} == {"a b", "c d", "e f", "g h"}
+    assert sum(r.text == "c d" for r in read) >= 2 and len({r.reading for r in read}) == len(read)
+
+
 def test_quality_separates_held_out_documents(spark):
     draw = random.Random(5)
     words = ["rock", "sand", "tide", "wind", "of", "the", "a", "under", "moves"]
