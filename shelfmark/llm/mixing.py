@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from shelfmark.llm.corpus import range_bits, read_table, running
 from shelfmark.session import materialize
 
-#: A mixture names its sources; this many of them fit easily on the driver.
-MAX_SOURCES = 100_000
-
 
 def tempered(shares: list[float], exponent: float) -> list[float]:
     """Shares raised to ``exponent`` and normalised."""
@@ -76,17 +73,26 @@ def mixing_schedule(docs: DataFrame, max_repeats: float | None = 2.0, target_ent
     rows = materialize(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), words.alias("n_words")))
     totals = materialize(rows.groupBy("source").agg(
         F.sum("n_words").alias("total"), F.count(F.lit(1)).alias("rows")))
-    found = totals.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    sizes = [r["total"] for r in found if r["total"]]
+    n_rows, all_words, least, most = totals.agg(
+        F.sum("rows"), F.sum("total"), F.min(F.when(F.col("total") > 0, F.col("total"))), F.max("total")).first()
     exponent, scale, budget = 1.0, 1.0, 0.0
-    if sizes:
-        shares = [s / sum(sizes) for s in sizes]
-        exponent = mixing_exponent(shares, max_repeats, target_entropy)
-        scale = sum(p ** exponent for p in shares)
-        budget = max(sizes) / max(tempered(shares, exponent))
-    weight = F.when(F.col("total") > 0, F.pow(F.col("total") / float(max(1, sum(sizes))), F.lit(exponent)) / scale)
+    share = F.col("total") / float(all_words or 1)
+    if all_words:
+        sources = totals.where("total > 0")
+
+        def spread(x: float) -> float:
+            """Entropy of the weights for an exponent."""
+            power = F.pow(share, F.lit(x))
+            whole, logs = sources.agg(F.sum(power), F.sum(power * F.log(share))).first()
+            return math.log(whole) - x * logs / whole
+
+        if max_repeats is not None:  # depends on the smallest and the largest source alone
+            exponent = mixing_exponent([least / all_words, most / all_words], max_repeats)
+        else:
+            exponent = bisect_exponent(lambda x: spread(x) <= target_entropy)
+        scale = sources.agg(F.sum(F.pow(share, F.lit(exponent)))).first()[0]
+        budget = most * scale / (most / all_words) ** exponent
+    weight = F.when(F.col("total") > 0, F.pow(share, F.lit(exponent)) / scale)
     repeats = F.greatest(F.lit(1.0), F.round(F.try_divide(F.col("weight") * budget, "total"), 9))
     plan = (totals.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
             .withColumn("repeats", F.coalesce(repeats, F.lit(1.0)))
@@ -94,7 +100,7 @@ def mixing_schedule(docs: DataFrame, max_repeats: float | None = 2.0, target_ent
     passes = (rows.join(plan, "source")
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("repeats").cast("int") - 1)))
               .withColumn("order", F.xxhash64(F.lit(seed), "pass", "doc_id")))
-    bits = range_bits(sum(r["rows"] for r in found))
+    bits = range_bits(n_rows or 0)
     at = F.try_divide(F.col("pass") * F.col("total") + F.col("start"), F.col("repeats") * F.col("total"))
     blocks = max(1, math.ceil(budget / block_words))
     read = (running(passes, ["source", "pass"], "order", "doc_id", "start", bits, F.col("n_words"))

@@ -204,6 +204,17 @@ def test_mixture_reads_documents_without_an_id(spark):
     assert sum(r.text == "c d" for r in read) >= 2 and len({r.reading for r in read}) == len(read)
 
 
+def test_mixture_of_very_many_sources(spark):
+    docs = spark.range(100_200).selectExpr("id as doc_id", "'a b' as text", "concat('site', id) as source")
+    assert mixing.mixing_schedule(docs).count() == 100_200
+
+
+def test_mixture_meets_a_target_entropy(spark):
+    docs = _frame(spark, [(3 * i + (i % 10 == 0), "a b") for i in range(200)])
+    weights = [r.weight for r in mixing.mixing_schedule(docs, None, 0.5).select("source", "weight").distinct().collect()]
+    assert abs(mixing.entropy(weights) - 0.5) < 1e-6
+
+
 def test_quality_separates_held_out_documents(spark):
     draw = random.Random(5)
     words = ["rock", "sand", "tide", "wind", "of", "the", "a", "under", "moves"]
