@@ -21,6 +21,12 @@ from shelfmark.llm.corpus import range_bits, read_table, running
 from shelfmark.session import materialize
 
 
+#: Scripts written without spaces.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A word, with the space before it: one character of these scripts, or up to 12 others.
+_WORD = rf"\s*(?:[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,12}})"
+
+
 def tempered(shares: list[float], exponent: float) -> list[float]:
     """Shares raised to ``exponent`` and normalised."""
     powers = [p ** exponent for p in shares]
@@ -63,13 +69,13 @@ def mixing_schedule(docs: DataFrame, max_repeats: float | None = 2.0, target_ent
     Reads ``doc_id``, ``source`` and ``text``; other columns are ignored.  Returns
     one row for each time a document is read: ``doc_id``, ``source``, ``n_words``,
     ``weight`` (of the source), ``pass`` (from 0), ``block`` (from 0) and ``place``
-    (from 0 in each block).  Every input row is read at least once.  A null source
+    (from 0 in each block).  Words are runs without space, cut after 12 characters;
+    in scripts written without spaces each character counts as one.  Every input row is read at least once.  A null source
     counts as the empty name, a null text as empty; a source without any word is
     read once and has weight 0.
     """
-    text = F.coalesce("text", F.lit(""))
-    spaced = F.regexp_replace(F.trim(F.regexp_replace(text, r"\s+", " ")), "[^ ]+", "")
-    words = F.when(F.trim(text) == "", 0).otherwise(F.length(spaced) + 1).cast("long")
+    marks = F.regexp_replace(F.coalesce("text", F.lit("")), _WORD, "w")
+    words = F.length(F.translate(marks, " \t\n\x0b\f\r", "")).cast("long")  # space is left at the end only
     rows = materialize(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), words.alias("n_words")))
     totals = materialize(rows.groupBy("source").agg(
         F.sum("n_words").alias("total"), F.count(F.lit(1)).alias("rows")))

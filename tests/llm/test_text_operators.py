@@ -215,6 +215,12 @@ def test_mixture_meets_a_target_entropy(spark):
     assert abs(mixing.entropy(weights) - 0.5) < 1e-6
 
 
+def test_mixture_counts_words_without_spaces(spark):
+    given = {"one two\n three \n": 3, "图书馆今天开放": 7, '{"a":1,"b":[2,3]}' * 12: 17, " \n": 0, "ab 图书 cd": 4}
+    rows = mixing.mixing_schedule(_frame(spark, list(enumerate(given)))).where("pass = 0").collect()
+    assert [r.n_words for r in sorted(rows, key=lambda r: r.doc_id)] == list(given.values())
+
+
 def test_quality_separates_held_out_documents(spark):
     draw = random.Random(5)
     words = ["rock", "sand", "tide", "wind", "of", "the", "a", "under", "moves"]
