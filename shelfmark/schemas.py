@@ -177,6 +177,8 @@ LOAN_REQUESTS = _schema(
     ("user_id", LongType(), True),
 )
 
+LANDED_MESSAGE = StructType([*TOPIC_MESSAGE.fields, StructField("file_no", IntegerType(), False)])
+
 TABLES = {
     "books": BOOKS,
     "members": MEMBERS,
@@ -189,4 +191,7 @@ TABLES = {
     "recommendation_log": RECOMMENDATION_LOG,
     "removals": REMOVALS,
     "loan_requests": LOAN_REQUESTS,
+    "landed_loan_messages": LANDED_MESSAGE,
+    "series_books": BOOKS,
+    "provider_fetches": PROVIDER_RECORDS,
 }

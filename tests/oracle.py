@@ -12,7 +12,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["books", "members", "loans", "loan_messages", "isbn_messages", "isbn_lines",
-          "provider_records", "kpi", "recommendation_log", "removals", "loan_requests"]
+          "provider_records", "kpi", "recommendation_log", "removals", "loan_requests",
+          "landed_loan_messages", "series_books", "provider_fetches"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
