@@ -19,7 +19,7 @@ from shelfmark.operators import catalog as c
 from shelfmark.operators.ordering import assign_ids
 from shelfmark.plans.popularity import publish_events
 from shelfmark.schemas import BOOKS_ADDED
-from shelfmark.session import run_dir
+from shelfmark.session import materialize, run_dir
 from shelfmark.sources.tables import Library
 from shelfmark.sources.versioned import (VersionedTable, next_batch, path_exists,
                                          read_output, write_batch_partition)
@@ -61,8 +61,10 @@ BEST_RECORDS_SQL = """
 , best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY isbn
-                                 ORDER BY priority, fetched_ts DESC, title ASC NULLS LAST,
-                                          provider, year, language) AS pick
+                                 ORDER BY priority, fetched_ts DESC, title NULLS LAST, provider NULLS LAST,
+                                          year NULLS LAST, language NULLS LAST,
+                                          authors IS NULL, list_transform(authors, lambda a: coalesce('1' || a, '')))
+           AS pick
     FROM provider_records) WHERE pick = 1
 ), shaped AS (
   SELECT isbn, provider, title, authors,
@@ -395,6 +397,58 @@ def provider_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return c.provider_title_conflicts(Library(spark, root).provider_records)
 
 
+def fill_gaps(spark: SparkSession, books: DataFrame, fetches: DataFrame, out_root: str) -> DataFrame:
+    """Fill missing years, languages and authors of catalogue books; returns the books that gained any.
+
+    A book takes them from the one record that the catalogue would choose for its
+    ISBN.  The two author names belong together: they are filled only if both are
+    missing.  Values the catalogue could not hold fill nothing, and values present
+    never change.  The whole catalogue is written as a new version under ``out_root``.
+    """
+    asked = fetches.join(books.select("isbn"), "isbn", "left_semi")
+    record = c.shape_book_records(c.best_provider_records(asked)).select(
+        "isbn", *[F.col(name).alias(f"new_{name}") for name in c.SHAPED_COLUMNS[2:]])
+    names = ["author_first_name", "author_last_name"]
+    no_author = F.col(names[0]).isNull() & F.col(names[1]).isNull()
+    fits = F.lit(True)
+    for name in names:
+        fits = fits & (F.length(F.coalesce(f"new_{name}", F.lit(""))) <= c.MAX_NAME)
+    new = {"publishing_year": F.coalesce("publishing_year", "new_publishing_year"),
+           "language": F.coalesce("language", F.when(F.length("new_language") <= c.MAX_LANGUAGE, F.col("new_language"))),
+           **{name: F.when(no_author & fits, F.col(f"new_{name}")).otherwise(F.col(name)) for name in names}}
+    changed = F.lit(False)
+    for name, value in new.items():
+        changed = changed | (F.col(name).isNull() & value.isNotNull())
+    kept = [value.alias(name) if (value := new.get(name)) is not None else F.col(name) for name in c.BOOK_COLUMNS]
+    filled = materialize(books.join(record, "isbn", "left").select(*kept, changed.alias("changed")))
+    VersionedTable(spark, os.path.join(out_root, "books")).write(filled.drop("changed"))
+    return filled.where("changed").drop("changed")
+
+
+def fill_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the library's catalogue from its providers' fetch log (fresh run folder)."""
+    lib = Library(spark, root)
+    return fill_gaps(spark, lib.books, lib.provider_fetches, run_dir(spark, "fill-gaps"))
+
+
+FILL_CATALOG_GAPS_SQL = "WITH nothing AS (SELECT 1)" + BEST_RECORDS_SQL.replace("provider_records", "provider_fetches") + """
+, filled AS (
+  SELECT b.book_id, b.isbn, b.title, coalesce(b.publishing_year, s.publishing_year) AS publishing_year,
+         coalesce(b.language, CASE WHEN length(s.language) <= 3 THEN s.language END) AS language,
+         CASE WHEN takes THEN s.author_first_name ELSE b.author_first_name END AS author_first_name,
+         CASE WHEN takes THEN s.author_last_name ELSE b.author_last_name END AS author_last_name,
+         b AS old
+  FROM books b JOIN shaped s USING (isbn),
+       LATERAL (SELECT b.author_first_name IS NULL AND b.author_last_name IS NULL
+                       AND length(coalesce(s.author_first_name, '')) <= 128
+                       AND length(coalesce(s.author_last_name, '')) <= 128 AS takes)
+)
+SELECT * EXCLUDE (old) FROM filled
+WHERE (publishing_year, language, author_first_name, author_last_name)
+      IS DISTINCT FROM (old.publishing_year, old.language, old.author_first_name, old.author_last_name)
+"""
+
+
 def isbn_message_values(lines: DataFrame) -> DataFrame:
     """``(line_no, isbn, value)``: each non-blank line as an ISBN-topic message.
 

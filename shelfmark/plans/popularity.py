@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import loan_events as le
@@ -20,9 +20,10 @@ from shelfmark.operators.ordering import assign_ids
 from shelfmark.plans.loan_topic import ACCEPTED_LOAN_EVENTS_SQL
 from shelfmark.session import materialize, run_dir
 from shelfmark.sources.tables import Library
-from shelfmark.schemas import KPI, LOAN_MESSAGES_OUT, LOANS_ADDED
+from shelfmark.schemas import KPI, LOANS_ADDED, TOPIC_MESSAGE
 from shelfmark.sources.versioned import (VersionedTable, next_batch, path_exists,
                                          read_output, write_batch_partition)
+from shelfmark.sources.topics import append_messages, with_appended
 from shelfmark.streaming.redelivery import drop_processed
 
 LEDGER_WINDOW_COUNTS_SQL = """
@@ -181,16 +182,20 @@ def loan_ingest(spark: SparkSession, root: str) -> DataFrame:
                         run_dir(spark, "loan-ingest"))
 
 
-def loan_message_values(loans: DataFrame) -> DataFrame:
-    """``(loan_id, value)``: each loan as the JSON text the popularity job reads.
+def loan_message() -> Column:
+    """A loan as the JSON text the popularity job reads.
 
     Fixed key order and spacing; the time is whole epoch seconds, rounded
     down (integer arithmetic, exact for any timestamp).
     """
     seconds = F.expr("(unix_micros(loan_ts) - pmod(unix_micros(loan_ts), 1000000)) div 1000000")
-    value = F.format_string('{"user_id": %d, "book_id": %d, "timestamp": %d}',
-                            F.col("user_id"), F.col("book_id"), seconds)
-    return loans.select("loan_id", value.alias("value"))
+    return F.format_string('{"user_id": %d, "book_id": %d, "timestamp": %d}',
+                           F.col("user_id"), F.col("book_id"), seconds)
+
+
+def loan_message_values(loans: DataFrame) -> DataFrame:
+    """``(loan_id, value)``: the message of each loan."""
+    return loans.select("loan_id", loan_message().alias("value"))
 
 
 def publish_events(df: DataFrame, path: str | None = None, fmt: str = "parquet",
@@ -206,57 +211,98 @@ def publish_events(df: DataFrame, path: str | None = None, fmt: str = "parquet",
         writer.mode("errorifexists").save(path)
 
 
+def announce_loans(loans: DataFrame, topic: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a message for each loan to a topic folder; returns ``(loan_id, value)`` as read back.
+
+    The loan id is the message key, so a message can be traced to its loan.
+    """
+    sent = append_messages(loan_message_values(loans), ["loan_id"], topic, path, batch_id, key_col="loan_id")
+    return sent.select(F.col("msg_key").cast("string").cast("bigint").alias("loan_id"),
+                       F.col("msg_value").cast("string").alias("value"))
+
+
 def publish_loan_events(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every ledger loan as a loan-topic message into a fresh folder."""
+    """Publish every ledger loan as a loan-topic message into a fresh topic folder."""
     out = os.path.join(run_dir(spark, "publish-loans"), "loan_topic")
-    publish_events(loan_message_values(Library(spark, root).loans), out)
-    return read_output(spark, out, LOAN_MESSAGES_OUT)
+    return announce_loans(Library(spark, root).loans, spark.createDataFrame([], TOPIC_MESSAGE), out, 1)
 
 
 _LENT = ("request_id bigint, loan_id bigint, loan_ts timestamp, book_id bigint, user_id bigint, "
          "value string, batch_id bigint")
+_REFUSED = "request_id bigint, run_time timestamp, batch_id bigint"
 
 
 def lend(spark: SparkSession, requests: DataFrame, books: DataFrame, members: DataFrame,
-         loans: DataFrame, run_time: datetime.datetime, out_root: str) -> DataFrame:
+         loans: DataFrame, run_time: datetime.datetime, out_root: str, topic: DataFrame | None = None) -> DataFrame:
     """Lend (book, member) pairs at ``run_time`` and announce each loan.
 
     A request naming an unknown or null book or member is refused.  Accepted
     ones get ids above every existing loan, in request order.  Under
     ``out_root``, ``refused_requests`` holds refusals with a reason,
-    ``loan_topic`` one message per loan, and ``loans_lent`` the loans with their
-    messages, each with one partition per run time.  The loans are written last:
-    a run whose loans are there has finished, and repeating it lends nothing.
+    ``loans_lent`` the loans with their messages, and ``loan_topic`` the messages in
+    the topic's own columns, at offsets that ``topic`` doesn't use.  A request is
+    handled once for each run time, so repeating a run lends nothing, and requests
+    that come later can still be lent at the same time.
     """
-    batch = int(run_time.timestamp())
-    lent_dir = os.path.join(out_root, "loans_lent")
+    time = int(run_time.timestamp())
+    lent_dir, refused_dir, topic_dir = (os.path.join(out_root, name)
+                                        for name in ("loans_lent", "refused_requests", "loan_topic"))
     lent = read_output(spark, lent_dir, _LENT)
-    if lent.where(F.col("batch_id") == batch).isEmpty():
+    now = F.timestamp_seconds(F.lit(time))
+    handled = (lent.where(F.col("loan_ts") == now).select("request_id")
+               .unionByName(read_output(spark, refused_dir, _REFUSED).where(F.col("run_time") == now)
+                            .select("request_id")))
+    waiting = requests.select("request_id", "book_id", "user_id").join(handled, "request_id", "left_anti")
+    flagged = materialize(le.flag_unknown_references(waiting, books, members))
+    if not flagged.isEmpty():
+        batch = next_batch(spark, lent_dir, refused_dir)
         tag = F.lit(batch).cast("bigint").alias("batch_id")
-        flagged = le.flag_unknown_references(requests.select("request_id", "book_id", "user_id"), books, members)
         start = (loans.select("loan_id").unionByName(lent.select("loan_id"))
                  .agg(F.max("loan_id")).first()[0] or 0)
         accepted = (assign_ids(flagged.where(F.col("reason").isNull()), start, ["request_id"], "loan_id")
-                    .withColumn("loan_ts", F.timestamp_seconds(F.lit(batch))))
+                    .withColumn("loan_ts", now))
         new = materialize(accepted.join(loan_message_values(accepted), "loan_id"))
-        write_batch_partition(flagged.where(F.col("reason").isNotNull())
-                              .select("request_id", "book_id", "user_id", "reason", tag),
-                              os.path.join(out_root, "refused_requests"))
-        write_batch_partition(new.select("value", tag), os.path.join(out_root, "loan_topic"))
         write_batch_partition(new.select("request_id", *LEDGER_COLUMNS, "value", tag), lent_dir)
+        write_batch_partition(flagged.where(F.col("reason").isNotNull())
+                              .select("request_id", "book_id", "user_id", "reason", now.alias("run_time"), tag),
+                              refused_dir)
         lent = read_output(spark, lent_dir, _LENT)
-    return lent.where(F.col("batch_id") == batch).select("request_id", *LEDGER_COLUMNS, "value")
+    # Announced last and from what was written: a run that failed before is made up for here.
+    announced = read_output(spark, topic_dir, "msg_key binary").select(
+        F.col("msg_key").cast("string").cast("bigint").alias("loan_id"))
+    silent = lent.join(announced, "loan_id", "left_anti")
+    if not silent.isEmpty():
+        empty = spark.createDataFrame([], TOPIC_MESSAGE)
+        announce_loans(silent, empty if topic is None else topic, topic_dir, next_batch(spark, topic_dir))
+    return lent.where(F.col("loan_ts") == now).select("request_id", *LEDGER_COLUMNS, "value")
 
 
-def lend_books(spark: SparkSession, root: str,
-               run_time: datetime.datetime = datetime.datetime(2025, 4, 1, tzinfo=datetime.timezone.utc)
-               ) -> DataFrame:
+RUN_TIME = datetime.datetime(2025, 4, 1, tzinfo=datetime.timezone.utc)
+
+
+def lend_books(spark: SparkSession, root: str, run_time: datetime.datetime = RUN_TIME) -> DataFrame:
     """Lend the library's waiting requests at ``run_time`` (fresh run folder)."""
     lib = Library(spark, root)
-    requests = spark.read.parquet(os.path.join(root, "loan_requests.parquet"))
     return lend(spark, lib.loan_requests, lib.books, lib.members, lib.loans, run_time, run_dir(spark, "lend-books"))
 
 
+def lend_and_count(spark: SparkSession, lib: Library, run_time: datetime.datetime, out_root: str) -> DataFrame:
+    """Lend the waiting requests, then bring the KPI table up to date from the whole topic.
+
+    The announcements join the topic that already holds ``loan_messages``; both are
+    read and counted as any topic messages.  The KPI table grows by a new version.
+    """
+    lend(spark, lib.loan_requests, lib.books, lib.members, lib.loans, run_time, out_root, lib.loan_messages)
+    topic = with_appended(lib.loan_messages, os.path.join(out_root, "loan_topic"))
+    counts = w.window_loan_counts(le.accepted_loan_events(topic))
+    return merge_counts_into_kpi(spark, lib.kpi, counts, os.path.join(out_root, "kpi"))
+
+
+def lend_and_update_popularity(spark: SparkSession, root: str, run_time: datetime.datetime = RUN_TIME) -> DataFrame:
+    """Lend the library's waiting requests and return the KPI table afterwards (fresh run folder)."""
+    return lend_and_count(spark, Library(spark, root), run_time, run_dir(spark, "lend-and-count"))
+
+
 LEND_BOOKS_SQL = """
 SELECT request_id,
        (SELECT max(loan_id) FROM loans) + row_number() OVER (ORDER BY request_id) AS loan_id,
@@ -265,3 +311,9 @@ SELECT request_id,
 FROM loan_requests
 WHERE book_id IN (SELECT book_id FROM books) AND user_id IN (SELECT user_id FROM members)
 """
+
+LEND_AND_UPDATE_POPULARITY_SQL = UPSERT_KPI_SQL.replace("""SELECT date_trunc('minute', loan_ts) - INTERVAL (o) MINUTE AS window_start, book_id, loan_ts
+  FROM accepted,""", """SELECT date_trunc('minute', loan_ts) - INTERVAL (o) MINUTE AS window_start, book_id, loan_ts
+  FROM (SELECT book_id, loan_ts FROM accepted UNION ALL
+        SELECT book_id, TIMESTAMP '2025-04-01' FROM loan_requests
+        WHERE book_id IN (SELECT book_id FROM books) AND user_id IN (SELECT user_id FROM members)),""")

@@ -166,11 +166,6 @@ RECOMMENDATIONS = _schema(
     ("batch_id", LongType(), True),
 )
 
-LOAN_MESSAGES_OUT = _schema(
-    ("loan_id", LongType(), True),
-    ("value", StringType(), True),
-)
-
 LOAN_REQUESTS = _schema(
     ("request_id", LongType(), False),
     ("book_id", LongType(), True),
