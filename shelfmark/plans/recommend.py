@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators import borrowing
 from shelfmark.operators import reports as r
 from shelfmark.operators import similarity as s
 from shelfmark.session import run_dir
@@ -199,6 +200,44 @@ def recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:
                                    run_dir(spark, "recommendation-refresh"), run_ts)
 
 
+def recommendation_refresh_at_scale(spark: SparkSession, root: str,
+                                    run_ts: datetime.datetime = datetime.datetime(2025, 4, 1)) -> DataFrame:
+    """Refresh recommendations from a catalogue in which most titles share one piece.
+
+    Members whose latest loan is not in that catalogue get none.  Scores are rounded
+    to six digits, as ties are judged.
+    """
+    lib = Library(spark, root)
+    latest = r.last_loan_per_user(lib.loans).select("user_id", "book_id")
+    users = latest.join(lib.series_books.select("book_id"), "book_id", "left_semi").select("user_id")
+    return (refresh_recommendations(spark, lib.loans, lib.series_books, run_dir(spark, "series-refresh"), run_ts, users)
+            .withColumn("score", F.round("score", 6)))
+
+
+RECOMMENDATION_REFRESH_AT_SCALE_SQL = RECOMMENDATION_REFRESH_SQL.replace("FROM books", "FROM series_books").replace(
+    "JOIN books y", "JOIN series_books y").replace(
+    "\nSELECT user_id, CAST(rank AS INTEGER) AS rank, seed AS seed_book_id, other AS book_id, score\nFROM ranked",
+    "\nSELECT user_id, CAST(rank AS INTEGER) AS rank, seed AS seed_book_id, other AS book_id, round(score, 6) AS score\n"
+    "FROM ranked").replace("WHERE rank <= 4", "WHERE rank <= 4 AND seed IN (SELECT book_id FROM series_books)")
+
+
+def also_borrowed_books(spark: SparkSession, root: str) -> DataFrame:
+    """For every book, the four others that most of its borrowers also borrowed."""
+    return borrowing.also_borrowed(Library(spark, root).loans, TOP_K)
+
+
+ALSO_BORROWED_BOOKS_SQL = """
+WITH owned AS (SELECT DISTINCT user_id, book_id FROM loans
+), pairs AS (
+  SELECT a.book_id, b.book_id AS other_book_id, count(*) AS shared_members
+  FROM owned a JOIN owned b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY ALL
+)
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY shared_members DESC, other_book_id) AS INTEGER) AS rank,
+       other_book_id, shared_members
+FROM pairs QUALIFY rank <= 4
+"""
+
+
 def recommend_higher_ids_only(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations restricted to books with a higher id than the seed."""
     lib = Library(spark, root)
