@@ -325,7 +325,8 @@ def admit_books(arrivals: DataFrame, providers: DataFrame, books: DataFrame,
     ('no_provider', 'no_title', 'no_author', 'too_long', 'in_catalogue' or
     'repeated').
     """
-    outcomes = c.ingest_outcomes(arrivals, providers, books)
+    # Read for the accepted and for the refused rows, so worked out once.
+    outcomes = materialize(c.ingest_outcomes(arrivals, providers, books))
     eligible = outcomes.where(F.col("outcome").isNull())
     first = c.first_arrivals(eligible.select("isbn", *order_cols), order_cols)
     firsts = first.select("isbn", *[F.col(o).alias(f"_first_{o}") for o in order_cols])

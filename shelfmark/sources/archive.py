@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.session import materialize
 from shelfmark.sources.versioned import path_exists
@@ -32,8 +33,11 @@ class BatchArchive:
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {_MARKS}")
+
     def _attempts(self, spark: SparkSession) -> DataFrame:
-        full = f"{self.schema}, {_MARKS}"
+        full = self._columns()
         if self.path is not None and not path_exists(spark, self.path):
             return spark.createDataFrame([], full)
         reader = spark.read.format(self.fmt).options(**self.options)
@@ -57,6 +61,7 @@ class BatchArchive:
         marks = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("attempt_rows"))
                  .join(before, "batch_id", "left")
                  .select("batch_id", (F.coalesce("before", F.lit(0)) + 1).alias("attempt"), "attempt_rows"))
-        marked = rows.join(materialize(marks), "batch_id")
+        # In the order in which it is read: text formats have no names to go by.
+        marked = rows.join(materialize(marks), "batch_id").select(*self._columns().fieldNames())
         writer = marked.write.format(self.fmt).options(**self.options).mode("append")
         writer.save(self.path) if self.path is not None else writer.save()

@@ -7,19 +7,21 @@ query ``name`` in the constant ``NAME_SQL`` beside the query's code.
 
 import pytest
 
-from shelfmark.plans import catalog, ledger, loan_topic, popularity, recommend, streams
+from shelfmark.plans import catalog, landed, ledger, loan_topic, popularity, recommend, reconcile, streams
 from tests.oracle import assert_same
 
 QUERIES = [
     (catalog, ["parse_isbn_events", "clean_isbn_lines", "resolve_metadata", "shape_book_records",
                "validate_books", "new_books_only", "ingest_reject_summary", "provider_hit_counts",
                "orphan_references", "cascade_delete", "bulk_isbn_load",
-               "provider_title_conflicts"]),
+               "provider_title_conflicts", "fill_catalog_gaps"]),
     (loan_topic, ["parse_loan_events", "loan_message_quality", "windowed_loan_counts",
                   "tumbling_loan_counts", "late_loan_drops", "top_books_per_window",
                   "peak_window_per_book", "orphan_loan_messages", "event_lateness_profile"]),
     (popularity, ["ledger_window_counts", "kpi_rebuild", "upsert_kpi", "loan_ingest",
-                  "publish_loan_events", "lend_books"]),
+                  "publish_loan_events", "lend_books", "lend_and_update_popularity"]),
+    (landed, ["late_loan_recovery", "loan_count_archive"]),
+    (reconcile, ["reconcile_ledger_with_topic"]),
     (ledger, ["list_books", "search_books", "search_books_literal", "find_users", "loan_ledger",
               "search_loans", "user_loan_history", "user_loan_history_substring",
               "library_totals", "count_distinct_ledger_rows", "loans_per_book",
@@ -30,7 +32,8 @@ QUERIES = [
     (recommend, ["book_tokens", "term_frequencies", "document_frequency", "tfidf_weights",
                  "normalized_weights", "pairwise_cosine", "top_similar_books",
                  "recommendation_refresh", "recommend_higher_ids_only",
-                 "score_logged_recommendations"]),
+                 "score_logged_recommendations", "also_borrowed_books",
+                 "recommendation_refresh_at_scale"]),
     (streams, ["enrich_loan_stream", "popularity_stream", "catalog_ingest_stream",
                "recommendation_stream"]),
 ]
