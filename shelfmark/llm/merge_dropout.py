@@ -1,28 +1,24 @@
 """Varied but reproducible BPE segmentation, and its lossless decoding.
 
 Texts are segmented by a SentencePiece model's merges.  Candidate merges wait in
-an agenda, best score first, and each one that is tried may be skipped, so the same
-word is cut in different ways, as merge-dropout does in training.  Every word of a
-text draws its own skips, from a generator keyed by the seed, the document, its
-text and the reading: a run that is repeated, or a task that is retried, gives the
-same tokens, and another reading of the same document gives others.  Whatever is
-skipped, the pieces spell the text, and characters without a piece are spelt in
-bytes.
-
-A word's pieces depend only on which of its tries are skipped.  They are cached by
-the word and these numbers, so caching does not limit how a word can be cut.
+an agenda, best score first, and each one that is tried is skipped if its keyed hash
+says so.  So the same word is cut in different ways, as merge-dropout does in
+training.  The key is made of the seed, the document, its text, the reading and the
+word's place: a run that is repeated, or a task that is retried, gives the same tokens,
+and another reading of the same document gives others.  Whatever is skipped, the
+pieces spell the text, and characters without a piece are spelt in bytes.
+
+Thousands of words go through their agendas side by side, one try at a time, so that
+no Python runs for a single word and nothing needs to be cached.  Only words of more
+than 64 characters are merged one by one.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import repeat
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,174 +28,287 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
 from shelfmark.llm.corpus import read_table
+from shelfmark.llm.text_arrays import mix
 
 _SPACE = "▁"  # stands for a space in pieces
-_WORD = re.compile(" *[^ ]+| +")
-_SHORT = 64  # most characters of a word whose agenda is a plain list
-_NEVER = float("inf")
+_SHORT = 64  # most characters of a word that is merged beside others
+_CELLS = 1 << 18  # characters merged side by side
+_WINDOW = 1 << 20  # characters of text handled at a time
+_NEVER = np.iinfo(np.int32).max
+_GONE = -2  # a place whose character is part of the piece before it
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class MergeDropout:
-    """Encoder and decoder for a BPE model with byte pieces.
+class MergeTable:
+    """Which two symbols merge, and how early: a hash table for many lookups at once.
 
-    ``dropout`` is the share of merges skipped.  About ``most`` segmentations of
-    words are cached, twice.
+    A symbol is a piece, or a character that only occurs within pieces.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 7, most: int = 150_000) -> None:
+    def __init__(self, pairs: dict[tuple[int, int], int], symbols: int) -> None:
+        self.symbols, self.bits = symbols, max(4, int(8 * len(pairs) + 1).bit_length())
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.orders = np.full(1 << self.bits, -1, np.int32)
+        keys = np.array([a * symbols + b for a, b in pairs], np.int64)
+        orders, place, self.probes = np.array(list(pairs.values()), np.int32), self._place(keys), 0
+        while len(keys):
+            self.probes += 1
+            free = np.flatnonzero(self.keys[place] == -1)
+            first = free[np.unique(place[free], return_index=True)[1]]  # one key for each free place
+            self.keys[place[first]], self.orders[place[first]] = keys[first], orders[first]
+            left = np.ones(len(keys), bool)
+            left[first] = False
+            keys, orders, place = keys[left], orders[left], (place[left] + 1) & ((1 << self.bits) - 1)
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * _STEP) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Agenda entries: the merge's order and the place ``at`` of its left symbol in one number."""
+        keys = left.astype(np.int64) * self.symbols + right
+        keys[(left < 0) | (right < 0)] = -3
+        place = self._place(keys)
+        found = self.keys[place]
+        out = np.where(found == keys, self.orders[place] * _SHORT + at, _NEVER).astype(np.int32)
+        rest = np.flatnonzero((found != keys) & (found != -1) & (keys >= 0))
+        for _ in range(self.probes - 1):
+            if not len(rest):
+                break
+            place[rest] = (place[rest] + 1) & ((1 << self.bits) - 1)
+            found = self.keys[place[rest]]
+            hit = rest[found == keys[rest]]
+            out[hit] = self.orders[place[hit]] * _SHORT + at[hit]
+            rest = rest[(found != keys[rest]) & (found != -1)]
+        return out
+
+
+class MergeDropout:
+    """Encoder and decoder for a BPE model with byte pieces; ``dropout`` is the share of merges skipped."""
+
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 7) -> None:
         vocabulary = SentencePieceProcessor(model_proto=model)
         pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
-        self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.byte_ids = np.array([vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         special = {i for i in range(len(pieces)) if vocabulary.is_control(i) or vocabulary.is_unknown(i)}
-        special.update(self.byte_ids)
-        self.ids = {p: i for i, p in enumerate(pieces) if i not in special}
-        if any(_SPACE in p.lstrip(_SPACE) for p in self.ids):
+        special.update(self.byte_ids.tolist())
+        symbols = {p: i for i, p in enumerate(pieces) if i not in special}
+        if any(_SPACE in p.lstrip(_SPACE) for p in symbols):
             raise ValueError("pieces that span words are not supported")
-        self.rank = {p: -vocabulary.get_score(i) for p, i in self.ids.items()}
         self.spelt = [b"" if i in special else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
-        for b, i in enumerate(self.byte_ids):
+        for b, i in enumerate(self.byte_ids.tolist()):
             self.spelt[i] = bytes([b])
-        self.dropout, self.seed, self.most = dropout, seed, most
-        #: Tries and token ids by word, or by word and skipped tries; when full it starts
-        #: anew, but what the last one held is still looked up.
-        self.cut: dict[str | tuple, tuple[int, bytes]] = {}
-        self.last: dict[str | tuple, tuple[int, bytes]] = {}
-
-    def segment(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
-        """The pieces of one word, and how many merges were tried; spaces are already marks.
-
-        ``skips`` has the numbers of the tries to skip, in order.  Whenever its last one
-        is reached, the next is added from ``gaps``, so that one always lies ahead.  The
-        agenda of a short word is a plain list, which is faster to search than a heap is
-        to keep; a long word needs the heap.  Both give the same pieces.
+        self.n_pieces = len(pieces)
+        by_score = sorted(symbols.items(), key=lambda item: -vocabulary.get_score(item[1]))
+        for c in sorted({c for p in symbols for c in p}):
+            symbols.setdefault(c, len(pieces) + len(symbols))
+        pairs, order, last = {}, -1, None
+        merged: list[int] = [0]
+        #: Pieces with equal scores are merged from left to right, so their order doesn't name them.
+        self.tied: dict[tuple[int, int], int] = {}
+        for piece, i in by_score:
+            if len(piece) > 1:
+                if (score := vocabulary.get_score(i)) == last:
+                    merged[-1] = -1
+                else:
+                    order, last = order + 1, score
+                    merged.append(i)
+                for cut in range(1, len(piece)):
+                    if piece[:cut] in symbols and piece[cut:] in symbols:
+                        pair = symbols[piece[:cut]], symbols[piece[cut:]]
+                        pairs[pair], self.tied[pair] = order, i
+        self.merged = np.array(merged[1:] or [0], np.int32)
+        self.orders = pairs
+        self.tied = {pair: i for pair, i in self.tied.items() if self.merged[pairs[pair]] < 0}
+        self.table = MergeTable(pairs, max(symbols.values(), default=0) + 1)
+        self.characters = np.full(0x110000, -1, np.int32)
+        for c, i in symbols.items():
+            if len(c) == 1:
+                self.characters[ord(c)] = i
+        # A mark that stands in the text itself must not be read as a space.
+        self.characters[32], self.characters[ord(_SPACE)] = self.characters[ord(_SPACE)], -1
+        self.seed, self.bound = seed, np.uint64(min(int(dropout * 2 ** 64), 2 ** 64 - 1))
+
+    def skipped(self, keys: np.ndarray, attempt: int | np.ndarray) -> np.ndarray:
+        """Whether words with these keys skip the merge that they try now."""
+        return mix(keys + np.uint64(1) + np.asarray(attempt, np.uint64) * _STEP) < self.bound
+
+    def merge_words(self, symbols: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Merge words side by side.
+
+        ``symbols`` has a word in each column, padded with -1.  In the result a piece
+        stands where it starts, and the places it covers are marked as gone.
         """
-        return (self._segment_short if len(word) <= _SHORT else self._segment_long)(word, skips, gaps)
-
-    def _segment_short(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
-        pieces, rank = list(word), self.rank.get
-        agenda = list(map(rank, map(add, word, word[1:]), repeat(_NEVER)))
-        tries, skipped = 0, 0
-        while agenda and (best := min(agenda)) < _NEVER:
-            i = agenda.index(best)
-            tries += 1
-            if tries > skips[skipped]:
-                agenda[i] = _NEVER
-                skipped += 1
-                if skipped == len(skips):
-                    skips.append(skips[-1] + next(gaps))
-                continue
-            pieces[i] = piece = pieces[i] + pieces[i + 1]
-            del pieces[i + 1], agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(piece + pieces[i + 1], _NEVER)
-            if i:
-                agenda[i - 1] = rank(pieces[i - 1] + piece, _NEVER)
-        return pieces, tries
-
-    def _segment_long(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[list[str], int]:
-        pieces: list[str] = list(word)
-        rank = self.rank.get
-        last = len(pieces)
-        after = list(range(1, len(pieces) + 1))
-        before = list(range(-1, len(pieces) - 1))
-        agenda = [(r, i, p) for i, p in enumerate(map(add, pieces, pieces[1:])) if (r := rank(p)) is not None]
+        done = symbols.copy()
+        height, width = symbols.shape
+        place = np.arange(height, dtype=np.int32)[:, None]
+        # One more row, so that the places before the first and after the last exist.
+        now = np.vstack([symbols, np.full((1, width), -1, np.int32)])
+        agenda = np.full((height + 1, width), _NEVER, np.int32)
+        agenda[:-1] = self.table(now[:-1].ravel(), now[1:].ravel(), np.repeat(place, width)).reshape(height, width)
+        after = np.repeat(np.append(place[1:], [[height], [height]], axis=0), width, axis=1)
+        before = np.repeat(np.append(place - 1, [[height]], axis=0), width, axis=1)
+        before[0] = height
+        word, attempt = np.arange(width), 0
+        while True:
+            best = agenda.min(axis=0)
+            live = best < _NEVER
+            if (count := int(live.sum())) < 0.8 * len(word):
+                done[:, word[~live]] = now[:-1, ~live]
+                if not count:
+                    return done
+                now, agenda, after, before = (np.ascontiguousarray(x[:, live]) for x in (now, agenda, after, before))
+                word, keys, best, live = word[live], keys[live], best[live], live[live]
+            size = len(word)
+            flat, waiting, follow, precede = now.ravel(), agenda.ravel(), after.ravel(), before.ravel()
+            column = np.flatnonzero(live)
+            best = best[column]
+            at = best % _SHORT
+            skip = self.skipped(keys[column], attempt)
+            attempt += 1
+            waiting[at[skip] * size + column[skip]] = _NEVER
+            merge = ~skip
+            column, at, piece = column[merge], at[merge], self.merged[best[merge] // _SHORT]
+            here = at * size + column
+            eaten = follow[here] * size + column
+            for i in np.flatnonzero(piece < 0):
+                piece[i] = self.tied[int(flat[here[i]]), int(flat[eaten[i]])]
+            beyond, ahead = follow[eaten], precede[here]
+            flat[here], flat[eaten], waiting[eaten] = piece, _GONE, _NEVER
+            follow[here] = beyond
+            precede[beyond * size + column] = at
+            waiting[here] = self.table(piece, flat[beyond * size + column], at)
+            waiting[ahead * size + column] = self.table(flat[ahead * size + column], piece, ahead)
+
+    def merge_long(self, symbols: np.ndarray, key: np.uint64) -> np.ndarray:
+        """The same for one word of any length, with the agenda in a heap."""
+        now, last, order = symbols.tolist(), len(symbols), self.orders.get
+        after, before = list(range(1, last + 1)), list(range(-1, last - 1))
+        agenda = [(o, i, *pair) for i, pair in enumerate(zip(now, now[1:])) if (o := order(pair)) is not None]
         heapify(agenda)
-        tries, skipped = 0, 0
+        # Each merge puts two others on the agenda at most.
+        skips = iter(self.skipped(np.full(4 * last, key), np.arange(4 * last)).tolist())
         while agenda:
-            _, i, piece = heappop(agenda)
+            o, i, left, right = heappop(agenda)
             j = after[i]
-            if j >= last or not pieces[i] or pieces[i] + pieces[j] != piece:
+            if now[i] != left or j >= last or now[j] != right:
                 continue  # one of its parts has been merged elsewhere
-            tries += 1
-            if tries > skips[skipped]:
-                skipped += 1
-                if skipped == len(skips):
-                    skips.append(skips[-1] + next(gaps))
+            if next(skips):
                 continue
-            pieces[i], pieces[j] = piece, ""
+            piece = int(self.merged[o])
+            now[i], now[j] = self.tied[left, right] if piece < 0 else piece, _GONE
             after[i] = k = after[j]
             if k < last:
                 before[k] = i
-                if (r := rank(p := piece + pieces[k])) is not None:
-                    heappush(agenda, (r, i, p))
-            if (h := before[i]) >= 0 and (r := rank(p := pieces[h] + piece)) is not None:
-                heappush(agenda, (r, h, p))
-        return [p for p in pieces if p], tries
-
-    def _gaps(self, draw: np.random.Generator) -> Iterator[int]:
-        """Distances from one skipped try to the next."""
-        while True:
-            yield from draw.geometric(self.dropout, 64).tolist()
+                if (o := order((now[i], now[k]))) is not None:
+                    heappush(agenda, (o, i, now[i], now[k]))
+            if (h := before[i]) >= 0 and (o := order((now[h], now[i]))) is not None:
+                heappush(agenda, (o, h, now[h], now[i]))
+        return np.array(now, np.int32)
+
+    def _window(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Token ids of some stretches of text that begin with a word, each with its key."""
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, texts)])
+        space = points == 32
+        opens = space & ~np.concatenate([[False], space[:-1]])
+        opens[bounds[:-1]] = True
+        starts = np.flatnonzero(opens)
+        lengths = np.diff(np.append(starts, len(points)))
+        text = np.searchsorted(bounds, starts, "right") - 1
+        word_keys = mix(np.array(keys, np.uint64)[text] + (starts - bounds[text]).astype(np.uint64) * _STEP)
+        out = self.characters[points]
+        by_length = np.argsort(lengths, kind="stable")
+        at, short = int(np.searchsorted(lengths[by_length], 2)), int(np.searchsorted(lengths[by_length], _SHORT, "right"))
+        while at < short:
+            # Words of nearly equal length share a block.
+            height = int(lengths[by_length[at]])
+            height += height // 4
+            end = min(at + max(1, _CELLS // height), int(np.searchsorted(lengths[by_length], height, "right")), short)
+            words = by_length[at:end]
+            height = int(lengths[words[-1]])
+            place = starts[words] + np.arange(height)[:, None]
+            inside = np.arange(height)[:, None] < lengths[words]
+            merged = self.merge_words(np.where(inside, out[np.minimum(place, len(out) - 1)], -1).astype(np.int32), word_keys[words])
+            out[place[inside]] = merged[inside]
+            at = end
+        for word in by_length[short:]:
+            part = slice(starts[word], starts[word] + lengths[word])
+            out[part] = self.merge_long(out[part], word_keys[word])
+        kept = np.flatnonzero(out != _GONE)
+        ids = out[kept]
+        counts = np.ones(len(ids), np.int64)
+        bare = np.flatnonzero((ids < 0) | (ids >= self.n_pieces))  # characters without a piece
+        if len(bare):
+            spelt = [chr(c).encode() for c in points[kept[bare]]]
+            counts[bare] = list(map(len, spelt))
+            in_bytes = np.zeros(len(ids), bool)
+            in_bytes[bare] = True
+            ids = np.repeat(ids, counts)
+            ids[np.repeat(in_bytes, counts)] = self.byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
+        edges = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(kept, bounds)]
+        return [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+
+    def encode_all(self, texts: list[str], names: list[tuple]) -> list[np.ndarray]:
+        """Token ids of texts, as the model's own encoder gives them without dropout.
+
+        ``names`` tells texts apart, so that equal ones draw their own skips.  Texts are
+        handled in windows of about a million characters; a longer one is cut between
+        words.
+        """
+        parts: list[list[np.ndarray]] = [[] for _ in texts]
+        waiting: list[tuple[int, str, int]] = []
+        size = 0
+
+        def flush() -> None:
+            if waiting:
+                for (i, _, _), ids in zip(waiting, self._window([w[1] for w in waiting], [w[2] for w in waiting])):
+                    parts[i].append(ids)
+                waiting.clear()
+
+        for i, (text, name) in enumerate(zip(texts, names)):
+            if not text:
+                continue
+            key = xxh64_intdigest(text, xxh64_intdigest(f"{self.seed} {name}"))
+            text, at = " " + text, 0
+            while at < len(text):
+                end = len(text)
+                if end - at > _WINDOW:
+                    end = _word_start(text, at, at + _WINDOW)
+                waiting.append((i, text[at:end], (key + at) % 2 ** 64))
+                size += end - at
+                if size >= _WINDOW:
+                    flush()
+                    size = 0
+                at = end
+        flush()
+        return [np.concatenate(p) if p else np.zeros(0, np.int32) for p in parts]
 
     def encode(self, text: str, key: int | None = 0, reading: int | None = 0) -> np.ndarray:
-        """Token ids of a text, as the model's own encoder gives them without dropout."""
-        if not text:
-            return np.zeros(0, np.int32)
-        found = _WORD.findall(" " + text)
-        if self.dropout:
-            place = xxh64_intdigest(f"{self.seed} {key} {reading}")
-            draw = np.random.Generator(np.random.SFC64(xxh64_intdigest(text, place)))
-            firsts, gaps = (draw.geometric(self.dropout, len(found)) - 1).tolist(), self._gaps(draw)
-        else:
-            firsts, gaps = repeat(_NEVER), repeat(1)
-        parts = []
-        for word, first in zip(found, firsts):
-            known = self.cut.get(word)
-            if known is None or first < known[0]:
-                known = self._varied(word, first, gaps)
-            parts.append(known[1])
-        return np.frombuffer(b"".join(parts), np.int32)
-
-    def _varied(self, word: str, first: float, gaps: Iterator[int]) -> tuple[int, bytes]:
-        """Tries and token ids of a word whose first skipped try is ``first``."""
-        skips, place = [first], word
-        while (known := self.cut.get(place) or self.last.get(place)) and skips[-1] < known[0]:
-            place = (word, *skips)
-            skips.append(skips[-1] + next(gaps))
-        if not known:
-            known = self._encoded(word, skips, gaps)
-            place = (word, *skips[:-1]) if len(skips) > 1 else word
-        if len(self.cut) >= self.most:
-            self.last, self.cut = self.cut, {}
-        self.cut[place] = known
-        return known
-
-    def _encoded(self, word: str, skips: list[float], gaps: Iterator[int]) -> tuple[int, bytes]:
-        # A mark that stands in the text itself must not be read as a space.
-        marked = word.replace(_SPACE, "\0\0").replace(" ", _SPACE)
-        pieces, tries = self.segment(marked, skips, gaps)
-        ids = list(map(self.ids.get, pieces))
-        if None in ids:
-            ids = [i for piece, known in zip(pieces, ids)
-                   for i in ([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])]
-        if _SPACE in word:
-            zero, mark = self.byte_ids[0], [self.byte_ids[b] for b in _SPACE.encode()]
-            ids = self._restore(word, zero, mark, ids)
-        return tries, array("i", ids).tobytes()
-
-    @staticmethod
-    def _restore(word: str, zero: int, mark: list[int], ids: list[int]) -> list[int]:
-        """Put the bytes of literal marks where they were held open by zero bytes."""
-        out, i, held = [], 0, iter(re.findall(f"\0|{_SPACE}", word))
-        while i < len(ids):
-            if ids[i] != zero:
-                out.append(ids[i])
-            elif next(held) == _SPACE:
-                out += mark
-                i += 1
-            else:
-                out.append(zero)
-            i += 1
-        return out
+        """Token ids of one text."""
+        return self.encode_all([text], [(key, reading)])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell."""
         return b"".join(map(self.spelt.__getitem__, ids.tolist()))[1:].decode()
 
 
+def _word_start(text: str, low: int, near: int) -> int:
+    """A place after ``low`` where a word starts, the last one up to ``near`` if there is any."""
+    while (at := text.rfind(" ", low + 1, near)) > 0:
+        while at > low and text[at - 1] == " ":
+            at -= 1
+        if at > low:
+            return at
+        break
+    at = near
+    while (at := text.find(" ", at)) > 0 and text[at - 1] == " ":
+        at += 1
+    return at if at > 0 else len(text)
+
+
 @lru_cache(maxsize=2)
 def worker_encoder(model: bytes, dropout: float, seed: int) -> MergeDropout:
-    """One encoder per worker process, so that later tasks find its words cached."""
+    """One encoder per worker process: its tables are the same for all tasks."""
     return MergeDropout(model, dropout, seed)
 
 
@@ -207,9 +316,9 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
     """Segment every whole text with merge-dropout and check that it decodes.
 
     Reads ``doc_id``, ``text`` and, if there is one, ``reading``, which tells apart
-    the times a document is read; other columns are ignored.  Returns one row per
-    input row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless`` (the ids decode
-    to the text).  A null or empty text has no tokens.
+    the times a document is read and is returned as well; other columns are ignored.
+    Returns one row per input row: ``doc_id``, ``token_ids``, ``n_tokens`` and
+    ``lossless`` (the ids decode to the text).  A null or empty text has no tokens.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -219,21 +328,22 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
         for whole in batches:
             for at in range(0, len(whole), 500):  # keeps a batch of long texts small
                 batch = whole.slice(at, 500)
-                found, exact = [], []
-                for doc_id, text, reading in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "reading"))):
-                    ids = encoder.encode(text or "", doc_id, reading)
-                    found.append(ids)
-                    exact.append(encoder.decode(ids) == (text or ""))
+                doc_ids, texts, readings = (batch.column(c).to_pylist() for c in ("doc_id", "text", "reading"))
+                texts = [text or "" for text in texts]
+                found = encoder.encode_all(texts, list(zip(doc_ids, readings)))
+                exact = [encoder.decode(ids) == text for ids, text in zip(found, texts)]
                 sizes = np.array([len(ids) for ids in found], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(found)),
-                     pa.array(sizes), pa.array(exact, pa.bool_())],
-                    ["doc_id", "token_ids", "n_tokens", "lossless"])
+                    [batch.column("doc_id"), batch.column("reading"),
+                     pa.ListArray.from_arrays(offsets, np.concatenate(found)), pa.array(sizes), pa.array(exact, pa.bool_())],
+                    ["doc_id", "reading", "token_ids", "n_tokens", "lossless"])
 
-    reading = F.col("reading") if "reading" in docs.columns else F.lit(0)
-    return docs.select("doc_id", "text", reading.alias("reading")).mapInArrow(
-        encode, "doc_id long, token_ids array<int>, n_tokens int, lossless boolean")
+    read = "reading" in docs.columns
+    reading = F.col("reading").cast("long") if read else F.lit(0).cast("long")
+    tokens = docs.select("doc_id", "text", reading.alias("reading")).mapInArrow(
+        encode, "doc_id long, reading long, token_ids array<int>, n_tokens int, lossless boolean")
+    return tokens if read else tokens.drop("reading")
 
 
 def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
@@ -246,5 +356,5 @@ def document_tokens(spark: SparkSession, folder: str, model_file: str | None = N
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, folder: str,
                        model_file: str | None = None) -> DataFrame:
-    """Token ids of the given documents."""
+    """Token ids of the given documents, in rows as :func:`encode_texts` describes them."""
     return encode_texts(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -126,8 +126,11 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as the schedule reads them: repeated by weight, in block order.
 
-    A column ``reading`` is added that differs each time a document is read.
-    Of rows that repeat a ``doc_id`` one is read; each row without one is read too.
+    A column ``reading`` is added: the block times 2 to the 32 plus the place in it.  It
+    differs each time a document is read, and sorting by it gives the schedule's order
+    back wherever the rows have been stored since.  Any other columns are kept, whatever
+    their names.  Of rows that repeat a ``doc_id`` one is read; each row without one is
+    read too.  Null texts and sources count as empty, and no documents give no rows.
     """
     docs = docs.drop("reading")
     # Numbers tell rows without an id apart; they are stored, as another run could deal them anew.
@@ -135,6 +138,6 @@ def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("_row", F.lit(0).cast("long"))
     keyed = named.unionByName(unnamed).withColumn("_key", F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "_row"))
     schedule = mixing_schedule(keyed.select(F.col("_key").alias("doc_id"), "source", "text")).select(
-        F.col("doc_id").alias("_key"), "block", "place", F.xxhash64("block", "place").alias("reading"))
-    return (keyed.join(schedule, "_key").repartitionByRange("block", "place")
-            .sortWithinPartitions("block", "place").select(*docs.columns, "reading"))
+        F.col("doc_id").alias("_key"), (F.shiftleft("block", 32) + F.col("place")).alias("reading"))
+    return (keyed.join(schedule, "_key").repartitionByRange("reading").sortWithinPartitions("reading")
+            .select(*docs.columns, "reading"))

@@ -4,11 +4,11 @@ Every table has odd rows: null and empty texts, repeated rows, null ids and
 extra columns.
 """
 
-import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shelfmark.llm import licenses, merge_dropout, minhash, mixing, quality, sharding, substrings, token_counts
@@ -75,38 +75,70 @@ def test_token_counts_match_the_tokenizer(spark, texts):
         assert (r.n_bytes, r.over_limit) == (len(text.encode()), r.n_tokens > 20)
 
 
+def _merge_one_by_one(encoder, word, key):
+    """The symbols of a word after trying its merges in order, each time looking through them all."""
+    now, aside, attempt = [int(s) for s in word], set(), 0
+    parts = [(i,) for i in range(len(now))]
+    while True:
+        waiting = [(encoder.orders[pair], i) for i, pair in enumerate(zip(now, now[1:]))
+                   if pair in encoder.orders and (parts[i], parts[i + 1]) not in aside]
+        if not waiting:
+            return now
+        _, i = min(waiting)
+        skip = bool(encoder.skipped(np.array([key]), attempt)[0])
+        attempt += 1
+        if skip:
+            aside.add((parts[i], parts[i + 1]))
+            continue
+        piece = int(encoder.merged[encoder.orders[now[i], now[i + 1]]])
+        now[i:i + 2] = [piece if piece >= 0 else encoder.tied[now[i], now[i + 1]]]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+
 def test_merge_dropout_decodes_and_varies(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         model = file.read()
     plain, varied = merge_dropout.MergeDropout(model, 0.0), merge_dropout.MergeDropout(model, 0.3)
     library = merge_dropout.SentencePieceProcessor(model_proto=model)
-    some = [t or "" for _, t in texts] + ["  two  spaces ", "ab" * 200]
+    some = [t or "" for _, t in texts] + ["  two  spaces ", "ab" * 200, " " * 40 + "deep", "x" + " " * 90, "a   b" * 30]
     assert all(plain.encode(t, 5).tolist() == library.encode(t) for t in some)
     for text in [*some, "mark ▁ and \0 ▁\0"]:
         assert varied.decode(varied.encode(text, 5)) == text
     assert len({tuple(varied.encode(some[0], k).tolist()) for k in range(4)}) > 1
-    for word in {w for text in some for w in text.split()}:
-        for skips in ([0, 2], [1], [3, 4, 9]):
-            assert (varied._segment_short(word, skips[:], itertools.repeat(3))
-                    == varied._segment_long(word, skips[:], itertools.repeat(3)))
+    words = sorted({f" {w}" for text in some for w in text.split() if len(w) < 60} | {"     ", "  a"}, key=len)
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(77)
+    symbols = np.full((max(map(len, words)), len(words)), -1, np.int32)
+    for i, word in enumerate(words):
+        symbols[:len(word), i] = varied.characters[[ord(c) for c in word]]
+    merged = varied.merge_words(symbols, keys)
+    for i, word in enumerate(words):
+        alone = _merge_one_by_one(varied, symbols[:len(word), i], keys[i])
+        for got in (merged[:len(word), i], varied.merge_long(symbols[:len(word), i], keys[i])):
+            assert [int(s) for s in got if s != merge_dropout._GONE] == alone
     rows = merge_dropout.encode_texts(_frame(spark, texts), path).collect()
     assert len(rows) == len(texts) and all(r.lossless and r.n_tokens == len(r.token_ids) for r in rows)
 
 
-def test_merge_dropout_varies_every_occurrence(spark):
+def test_merge_dropout_varies_every_occurrence(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         model = file.read()
-    varied, small = merge_dropout.MergeDropout(model), merge_dropout.MergeDropout(model, most=5)
+    varied = merge_dropout.MergeDropout(model)
     cuts = {tuple(varied.encode("international", k).tolist()) for k in range(2000)}
     assert len(cuts) > 20
-    tries = varied.segment("▁international", [float("inf")], itertools.repeat(1))[1]
     plain = merge_dropout.MergeDropout(model, 0.0).encode("international").tolist()
+    tries = len("▁international") - len(plain)  # without skips every try merges two pieces
     same = sum(varied.encode("international", k).tolist() == plain for k in range(4000)) / 4000
     assert same > 0.9 ** tries - 0.03
     text = "the international library of the northern towns " * 20
-    assert varied.encode(text, 1).tolist() == small.encode(text, 1).tolist()  # whatever is cached
+    whole = varied.encode(text, 1).tolist()
+    together = varied.encode_all(["other", text, text], [(0, 0), (1, 0), (2, 0)])
+    assert together[1].tolist() == whole != together[2].tolist()
+    for window in (7, 100):  # long texts are cut between words, and still decode
+        monkeypatch.setattr(merge_dropout, "_WINDOW", window)
+        for odd in (text, "a" * 300, "a  " * 50, " " * 50, "é 😀" * 40):
+            assert varied.decode(varied.encode(odd, 1)) == odd
     docs = spark.createDataFrame([(1, text, n) for n in range(3)], "doc_id long, text string, reading long")
     assert len({tuple(r.token_ids) for r in merge_dropout.encode_texts(docs, path).collect()}) == 3
     mixed = mixing.mix_documents(spark, spark.createDataFrame(
