@@ -238,19 +238,23 @@ def _count_words(spaced: str) -> str:
     return f"octet_length({spaced}) - octet_length(replace({spaced}, ' ', ''))"
 
 
+_MATCH = "struct<start:bigint,later:bigint,rank:int,label:string,trust:double>"
+
 #: A rule's matches as intervals of words: the words before a match are those of
-#: the pieces between matches and of the earlier matches.
+#: the pieces between matches and of the earlier matches.  Adding to a list copies it,
+#: so matches are gathered in lists of up to 200, and only those lists in a long one.
 _MATCHES = f"""
 flatten(transform(flatten(transform(filter(rules, g -> contains(words, g.keyword)), g -> g.rules)), r -> aggregate(
   zip_with(split(words, r.pattern), regexp_extract_all(words, r.pattern, 0), (p, h) -> struct(p as piece, h as hit)),
-  struct(0L as at, cast(array() as array<struct<start:bigint,later:bigint,rank:int,label:string,trust:double>>) as found),
+  struct(0L as at, cast(array() as array<{_MATCH}>) as found, cast(array() as array<array<{_MATCH}>>) as full),
   (a, x) -> struct(
     a.at + {_count_words('x.piece')} + coalesce({_count_words('x.hit')}, 0) as at,
-    if(x.hit is null, a.found, array_append(a.found, struct(
+    if(x.hit is null, a.found, array_append(if(size(a.found) < 200, a.found, array()), struct(
       a.at + {_count_words('x.piece')} as start,
       -(a.at + {_count_words('x.piece')} + {_count_words('x.hit')}) as later,
-      r.rank as rank, r.label as label, r.trust as trust))) as found),
-  a -> a.found)))
+      r.rank as rank, r.label as label, r.trust as trust))) as found,
+    if(x.hit is null or size(a.found) < 200, a.full, array_append(a.full, a.found)) as full),
+  a -> flatten(array_append(a.full, a.found)))))
 """
 
 #: Intervals in order of start, longest first, then rank: one that does not reach
