@@ -82,22 +82,6 @@ RECOMMENDATION_LOG = _schema(
     ("rank", IntegerType(), True),
 )
 
-RECOMMENDATION_ARCHIVE = _schema(
-    ("batch_id", LongType(), False),
-    ("user_id", LongType(), False),
-    ("loaned_book_id", LongType(), False),
-    ("recommended_book_id", LongType(), False),
-)
-
-LOAN_COUNT_ARCHIVE = _schema(
-    ("batch_id", LongType(), False),
-    ("window_start", TimestampType(), False),
-    ("window_end", TimestampType(), False),
-    ("book_id", LongType(), True),
-    ("loan_count", LongType(), False),
-    ("last_loan_ts", TimestampType(), True),
-)
-
 REMOVALS = _schema(
     ("request_id", LongType(), False),
     ("kind", StringType(), False),
@@ -105,12 +89,6 @@ REMOVALS = _schema(
     ("requested_ts", TimestampType(), False),
 )
 
-SIMILARITY = _schema(
-    ("book_a", LongType(), False),
-    ("book_b", LongType(), False),
-    ("score", DoubleType(), False),
-)
-
 # Outputs the jobs write and read back (partitioned by ``batch_id``).
 LOANS_ADDED = _schema(
     ("msg_partition", IntegerType(), True),

@@ -52,17 +52,6 @@ def build_session(app_name: str = "shelfmark", master: str | None = None,
     return spark
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20,
-                           floor: int = 8, ceiling: int = 100_000) -> int:
-    """Initial shuffle partitions for jobs reading ``input_bytes``.
-
-    About one partition per ``partition_bytes`` of input, so the widest
-    shuffle (the parsed loan topic, before aggregation) fits executor memory;
-    adaptive execution coalesces the small ones at run time.
-    """
-    return max(floor, min(ceiling, -(-int(input_bytes) // partition_bytes)))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 

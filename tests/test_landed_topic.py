@@ -5,7 +5,6 @@ The loans and messages here are made up for the tests.
 
 import datetime
 import json
-import os
 import random
 from collections import Counter
 
