@@ -15,10 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import borrowing
+from shelfmark.operators import borrowing, history
 from shelfmark.operators import reports as r
 from shelfmark.operators import similarity as s
-from shelfmark.session import run_dir
+from shelfmark.session import materialize, run_dir
 from shelfmark.sources.tables import Library
 from shelfmark.schemas import RECOMMENDATIONS
 from shelfmark.sources.versioned import read_output, write_batch_partition
@@ -238,6 +238,123 @@ FROM pairs QUALIFY rank <= 4
 """
 
 
+def history_recommendations(spark: SparkSession, root: str,
+                            run_ts: datetime.datetime = datetime.datetime(2025, 4, 1)) -> DataFrame:
+    """Recommend by each member's whole history and append the result to a recommendation log.
+
+    The log has one partition for each run time, so a run that is repeated replaces its rows.
+    """
+    lib = Library(spark, root)
+    return log_history_recommendations(lib.loans, lib.books, run_dir(spark, "history-recommendations"), run_ts)
+
+
+def log_history_recommendations(loans: DataFrame, books: DataFrame, log: str, run_ts: datetime.datetime) -> DataFrame:
+    """Write the recommendations of one run into the folder ``log``; returns them as written."""
+    run_ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=datetime.timezone.utc)
+    batch_id = int(run_ts.timestamp())
+    rows = history.recommend_from_history(loans, books, TOP_K)
+    write_batch_partition(rows.withColumn("created_ts", F.lit(run_ts).cast("timestamp"))
+                          .withColumn("batch_id", F.lit(batch_id).cast("bigint")), log)
+    return (read_output(rows.sparkSession, log, RECOMMENDATIONS).where(F.col("batch_id") == batch_id)
+            .select("user_id", "rank", "book_id", "score"))
+
+
+HISTORY_RECOMMENDATIONS_SQL = FEATURES_SQL + """
+, owned AS (SELECT DISTINCT user_id, book_id FROM loans WHERE book_id IN (SELECT book_id FROM books)
+), summed AS (
+  SELECT user_id, term, sum(weight) AS weight FROM owned JOIN unit USING (book_id) GROUP BY ALL
+), profile AS (
+  SELECT user_id, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY user_id)) AS weight FROM summed
+), scores AS (
+  SELECT p.user_id, u.book_id, sum(p.weight * u.weight) AS score FROM profile p JOIN unit u USING (term) GROUP BY ALL
+), open AS (
+  SELECT m.user_id, b.book_id, round(coalesce(s.score, 0.0), 6) AS score
+  FROM (SELECT DISTINCT user_id FROM owned) m CROSS JOIN books b LEFT JOIN scores s USING (user_id, book_id)
+  WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.user_id = m.user_id AND o.book_id = b.book_id)
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id) AS INTEGER) AS rank,
+       book_id, score
+FROM open QUALIFY rank <= 4
+"""
+
+
+def next_book_trials(loans: DataFrame, books: DataFrame, k: int = TOP_K) -> DataFrame:
+    """What each way of recommending would have given members before their latest loan.
+
+    Each member's latest loan is held out, and all recommendations come from the other
+    loans.  Members whose held-out book is new to them are tested.  Returns one row for each
+    tested member and method: ``user_id``, ``held_out_book_id``, ``method`` and
+    ``recommended`` (up to ``k`` book ids, best first).
+    """
+    latest = r.last_loan_per_user(loans)
+    past = materialize(loans.join(latest.select("loan_id"), "loan_id", "left_anti")
+                       .select("loan_id", "loan_ts", "user_id", "book_id"))
+    tested = materialize(latest.select("user_id", F.col("book_id").alias("held_out_book_id"))
+                         .join(past.select("user_id"), "user_id", "left_semi")
+                         .join(past.select("user_id", F.col("book_id").alias("held_out_book_id")),
+                               ["user_id", "held_out_book_id"], "left_anti"))
+    seeds = (r.last_loan_per_user(past).select("user_id", F.col("book_id").alias("seed"))
+             .join(tested, "user_id", "left_semi"))
+    known = seeds.join(books.select(F.col("book_id").alias("seed")), "seed", "left_semi").select("user_id")
+    also = borrowing.also_borrowed(past, k).select(F.col("book_id").alias("seed"), "rank", F.col("other_book_id").alias("book_id"))
+    given = {
+        "latest_loan": recommendations(past, books, k, users=known),
+        "history": history.recommend_from_history(past, books, k).join(tested, "user_id", "left_semi"),
+        "also_borrowed": seeds.join(also, "seed"),
+    }
+    rows = None
+    for method, recs in given.items():
+        listed = recs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "book_id")))["book_id"].alias("recommended"))
+        part = tested.join(listed, "user_id", "left").withColumn("method", F.lit(method))
+        rows = part if rows is None else rows.unionByName(part)
+    most = [row["book_id"] for row in past.groupBy("book_id").count().orderBy(F.desc("count"), "book_id").limit(k).collect()]
+    rows = rows.unionByName(tested.withColumn("recommended", F.array(*map(F.lit, most)).cast("array<bigint>"))
+                            .withColumn("method", F.lit("most_loaned")))
+    return rows.select("user_id", "held_out_book_id", "method",
+                       F.coalesce("recommended", F.array().cast("array<bigint>")).alias("recommended"))
+
+
+def compare_recommenders(spark: SparkSession, root: str) -> DataFrame:
+    """How often each way of recommending foresees a member's next new book.
+
+    The trials are written first, so single members can be looked up afterwards.
+    """
+    lib, trials = Library(spark, root), run_dir(spark, "recommender-trials")
+    next_book_trials(lib.loans, lib.books).write.parquet(trials)
+    methods = spark.createDataFrame([(m,) for m in ("latest_loan", "history", "also_borrowed", "most_loaned")], "method string")
+    counts = (spark.read.parquet(trials).groupBy("method")
+              .agg(F.count(F.lit(1)).alias("tested_users"),
+                   F.count_if(F.array_contains("recommended", F.col("held_out_book_id"))).alias("hits")))
+    return (methods.join(counts, "method", "left").na.fill(0, ["tested_users", "hits"])
+            .withColumn("hit_rate", F.try_divide("hits", "tested_users")))
+
+
+# The three recommendation statements, over the loans before each member's latest.
+COMPARE_RECOMMENDERS_SQL = f"""
+WITH latest AS (SELECT user_id, max_by(book_id, (loan_ts, loan_id)) AS book_id, max_by(loan_id, (loan_ts, loan_id)) AS loan_id
+  FROM loans GROUP BY user_id
+), past AS (SELECT * FROM loans WHERE loan_id NOT IN (SELECT loan_id FROM latest)
+), tested AS (
+  SELECT user_id, book_id FROM latest
+  WHERE user_id IN (SELECT user_id FROM past) AND (user_id, book_id) NOT IN (SELECT (user_id, book_id) FROM past)
+), seeds AS (SELECT user_id, arg_max(book_id, (loan_ts, loan_id)) AS seed FROM past GROUP BY user_id
+), most AS (SELECT book_id FROM past GROUP BY book_id ORDER BY count(*) DESC, book_id LIMIT 4
+), given AS (
+  SELECT 'latest_loan' AS method, user_id, book_id FROM ({RECOMMENDATION_REFRESH_SQL.replace("FROM loans", "FROM past")})
+  WHERE seed_book_id IN (SELECT book_id FROM books)
+  UNION ALL SELECT 'history', user_id, book_id FROM ({HISTORY_RECOMMENDATIONS_SQL.replace("FROM loans", "FROM past")})
+  UNION ALL SELECT 'also_borrowed', user_id, other_book_id
+  FROM seeds JOIN ({ALSO_BORROWED_BOOKS_SQL.replace("FROM loans", "FROM past")}) a ON a.book_id = seed
+  UNION ALL SELECT 'most_loaned', user_id, most.book_id FROM tested CROSS JOIN most
+)
+SELECT method, (SELECT count(*) FROM tested) AS tested_users, count(g.book_id) AS hits,
+       count(g.book_id) / nullif((SELECT count(*) FROM tested), 0) AS hit_rate
+FROM (SELECT unnest(['latest_loan', 'history', 'also_borrowed', 'most_loaned']) AS method) m
+LEFT JOIN (SELECT method, user_id, book_id FROM given SEMI JOIN tested USING (user_id, book_id)) g USING (method)
+GROUP BY method
+"""
+
+
 def recommend_higher_ids_only(spark: SparkSession, root: str) -> DataFrame:
     """Recommendations restricted to books with a higher id than the seed."""
     lib = Library(spark, root)

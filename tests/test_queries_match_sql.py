@@ -33,7 +33,8 @@ QUERIES = [
                  "normalized_weights", "pairwise_cosine", "top_similar_books",
                  "recommendation_refresh", "recommend_higher_ids_only",
                  "score_logged_recommendations", "also_borrowed_books",
-                 "recommendation_refresh_at_scale"]),
+                 "recommendation_refresh_at_scale", "history_recommendations",
+                 "compare_recommenders"]),
     (streams, ["enrich_loan_stream", "popularity_stream", "catalog_ingest_stream",
                "recommendation_stream"]),
 ]

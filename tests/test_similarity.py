@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import history
 from shelfmark.operators import similarity as s
 from shelfmark.plans import recommend
 from shelfmark.schemas import BOOKS, LOANS
@@ -116,6 +117,36 @@ def test_pruned_higher_ids_equals_brute_force(spark, root, light_df):
     assert_same(out, root, sql)
 
 
+@pytest.mark.parametrize("rare_df,first_classes", [(1, 1), (3, 2)])
+def test_history_offers_classes_until_exact(spark, root, rare_df, first_classes):
+    """With few classes offered at first, members go through several rounds."""
+    lib = Library(spark, root)
+    out = history.recommend_from_history(lib.loans, lib.books, rare_df=rare_df, first_classes=first_classes)
+    assert_same(out, root, recommend.HISTORY_RECOMMENDATIONS_SQL)
+
+
+def test_history_of_a_member_with_nearly_all_books(spark, small):
+    books, _ = small
+    loans = spark.createDataFrame([(1, b) for b in (1, 2, 3, 4, 6, 99)] + [(2, 99), (3, 4), (3, 4)], "user_id long, book_id long")
+    got = {}
+    for row in history.recommend_from_history(loans, books, rare_df=1).collect():
+        got.setdefault(row.user_id, {})[row["rank"]] = row.book_id
+    assert got == {1: {1: 5}, 3: {1: 6, 2: 1, 3: 2, 4: 3}}
+
+
+def test_held_out_loans_influence_no_recommendation(spark, small):
+    """Changing the books of all latest loans changes the tested members' books only."""
+    books, _ = small
+    loans = [(1, _t(1), 1, 1), (2, _t(2), 3, 1), (3, _t(1), 4, 2), (4, _t(2), 6, 2)]
+    other = [(1, _t(1), 1, 1), (2, _t(2), 5, 1), (3, _t(1), 4, 2), (4, _t(2), 2, 2)]
+    before, after = ({(x.user_id, x.method): (x.held_out_book_id, x.recommended) for x in
+                      recommend.next_book_trials(spark.createDataFrame(rows, LOANS), books).collect()}
+                     for rows in (loans, other))
+    assert len(before) == 8 and {k: v[1] for k, v in before.items()} == {k: v[1] for k, v in after.items()}
+    assert before[1, "latest_loan"] == (3, [3, 5, 2, 4]) and before[1, "most_loaned"] == (3, [1, 4])
+    assert before[1, "also_borrowed"] == (3, [])
+
+
 def test_no_book_recommends_itself(spark):
     books = Library(spark, os.path.join(data_dir(), "sf0.001")).books
     top = recommend.top_similar_books(spark, os.path.join(data_dir(), "sf0.001"))
