@@ -3,9 +3,13 @@
 Each half of a vector has its own codebook; a pair of code words is a cell of a
 product grid.  A vector is filed in the cell of its nearest words.  A partner in
 another cell lies beyond the planes between that cell's words and all others, so
-the distances to these planes bound how near it can be.  A vector visits every
-cell that can hold a partner, and all pairs that meet are verified: no link is
-missed, however rare links are.
+the distances to these planes tell how near the cell is.  A multi-sequence traversal
+visits the cells of the grid nearest first, and all pairs that meet are verified.
+
+The traversal stops at the distance that finds the wanted share of partners.  It is
+measured on partners made for a sample of the vectors: each has exactly the least
+similarity, which is hardest to find, and lies in the direction of another vector.  So it
+does not matter how rare links are in the data.
 
 A dense group has too many pairs to write down, so tasks return each vector's
 number of links and a spanning forest of the links instead of the pairs.
@@ -84,11 +88,52 @@ class ProductGrid:
         left, right = self._halves(rows)
         return _distances(left, self.left).argmin(axis=1) * len(self.right) + _distances(right, self.right).argmin(axis=1)
 
-    def reachable(self, rows: np.ndarray, least: float) -> np.ndarray:
-        """For each unit row and cell, whether the cell can hold a partner of cosine ``least``."""
+    def gaps(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of unit rows to the parts of the left and of the right half."""
         left, right = self._halves(rows)
-        gaps = _squared_gaps(left, self.left)[:, :, None] + _squared_gaps(right, self.right)[:, None, :]
-        return gaps.reshape(len(rows), -1) <= 2 - 2 * least + 1e-6  # room for rounding
+        return _squared_gaps(left, self.left), _squared_gaps(right, self.right)
+
+    def stopping_distance(self, rows: np.ndarray, least: float, recall: float, trials: int = 20_000) -> float:
+        """The squared distance within which ``recall`` of partners of cosine ``least`` are filed.
+
+        No partner lies beyond ``2 - 2 * least``, which is where a recall of 1 stops.
+        """
+        bound = 2 - 2 * least + 1e-6  # room for rounding
+        if recall >= 1:
+            return bound
+        draw, found = np.random.default_rng(5), []
+        for _ in range(-(-trials // len(rows))):
+            aside = rows[draw.permutation(len(rows))] + draw.normal(size=rows.shape) * 0.01
+            aside = unit_rows(aside - (aside * rows).sum(axis=1)[:, None] * rows)
+            home = self.home(least * rows + np.sqrt(1 - least ** 2) * aside)
+            left, right = self.gaps(rows)
+            at = np.arange(len(rows))
+            found.append(left[at, home // len(self.right)] + right[at, home % len(self.right)])
+        return min(bound, float(np.quantile(np.concatenate(found), recall)) + 1e-6)
+
+    def nearest_cells(self, rows: np.ndarray, stop: float) -> tuple[np.ndarray, np.ndarray]:
+        """Multi-sequence traversal: (row, cell) of all visits, each row's nearest cell first.
+
+        Both halves' words are sorted by distance.  Every left word points to the nearest
+        right word that it was not yet paired with; the best of these pairs is the next cell.
+        """
+        left, right = self.gaps(rows)
+        left_order, right_order = left.argsort(axis=1, kind="stable"), right.argsort(axis=1, kind="stable")
+        left = np.take_along_axis(left, left_order, axis=1)
+        right = np.pad(np.take_along_axis(right, right_order, axis=1), ((0, 0), (0, 1)), constant_values=np.inf)
+        paired, sums = np.zeros(left.shape, np.int64), left + right[:, :1]
+        going, visits = np.arange(len(rows)), [np.zeros((2, 0), np.int64)]
+        while len(going):
+            word = sums[going].argmin(axis=1)
+            near = sums[going, word] <= stop
+            going, word = going[near], word[near]
+            visits.append(np.stack([going, left_order[going, word] * len(self.right)
+                                    + right_order[going, paired[going, word]]]))
+            paired[going, word] += 1
+            sums[going, word] = left[going, word] + right[going, paired[going, word]]
+        row, cell = np.concatenate(visits, axis=1)
+        order = np.argsort(row, kind="stable")
+        return row[order], cell[order]
 
 
 def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,8 +186,8 @@ def _verify(least: float):
     return verify
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
-                 cell_rows: int = 4_000) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.99,
+                 sample: int = 20_000, cell_rows: int = 4_000) -> DataFrame:
     """Link vectors of equal label whose cosine similarity is at least ``least``.
 
     Reads ``vec_id``, ``embedding`` and ``label``; other columns are ignored.
@@ -150,9 +195,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
     directly), ``component_id`` (the smallest ``vec_id`` that links lead to, its own
     included) and ``kept`` (whether that is its own).  Rows with a null ``vec_id`` or
     label, or a vector that is null, zero or not finite, link with nothing.
-    Codebooks are fitted on at most ``sample`` vectors, for cells that hold about
-    ``cell_rows`` vectors of the largest label; both decide speed only, as every
-    vector is filed and searched.
+    The traversal goes as far as finds the share ``recall`` of links at the least
+    similarity, and more of the closer ones; 1 finds every link.  Codebooks and this
+    distance are fitted on at most ``sample`` vectors, for cells that hold about
+    ``cell_rows`` vectors of the largest label; every vector is filed and searched.
     """
     vectors = materialize(vectors.select("vec_id", "embedding", "label"))
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite("embedding")
@@ -165,21 +211,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 20_000,
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     known = classes.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
     size = int(np.clip(np.ceil(np.sqrt(largest / cell_rows)), 2, 1024))
-    grid = ProductGrid.fit(unit_rows(matrix(known["vector"])), size)
+    fitted = unit_rows(matrix(known["vector"]))
+    grid = ProductGrid.fit(fitted, size)
+    stop = grid.stopping_distance(fitted, least, recall)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), _ROWS):
                 batch = whole.slice(at, _ROWS)
                 rows = unit_rows(matrix(batch.column("vector")))
-                home, reach = grid.home(rows), grid.reachable(rows, least)
+                home = grid.home(rows)
+                row, cell = grid.nearest_cells(rows, stop)
                 # Of two cells the one that stands first visits the other.
-                reach &= np.arange(reach.shape[1]) > home[:, None]
-                reach[np.arange(len(rows)), home] = True
-                offsets = np.concatenate([[0], np.cumsum(reach.sum(axis=1))]).astype(np.int32)
+                visited = cell > home[row]
+                row, cell = (np.concatenate(x) for x in ((np.arange(len(rows)), row[visited]), (home, cell[visited])))
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(rows)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(home.astype(np.int32)),
-                     pa.ListArray.from_arrays(offsets, np.nonzero(reach)[1].astype(np.int32))],
+                     pa.ListArray.from_arrays(offsets, cell[np.argsort(row, kind="stable")].astype(np.int32))],
                     [*batch.schema.names, "home", "cells"])
 
     filed = materialize(classes.select("id", "label", "copies", "vector").mapInArrow(

@@ -88,7 +88,7 @@ def _search(k: int):
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 20_000,
-                block_queries: int = 2_000) -> DataFrame:
+                block_queries: int = 20_000) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query, exactly.
 
     Both tables have ``vec_id`` and ``vector`` (whole numbers; shorter vectors are

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfmark.llm.vector_dedup import near_vectors
+from shelfmark.llm.vector_dedup import ProductGrid, near_vectors, unit_rows
 from shelfmark.llm.vector_search import top_matches
 
 
@@ -48,6 +48,33 @@ def test_rare_links_across_cells_are_found(spark):
         assert [got[i] for i in range(len(rows))] == links.tolist()
 
 
+def test_traversal_visits_nearest_cells_first():
+    rows = unit_rows(np.random.default_rng(3).normal(size=(400, 8)))
+    grid = ProductGrid.fit(rows, 5)
+    left, right = grid.gaps(rows)
+    whole = (left[:, :, None] + right[:, None, :]).reshape(len(rows), -1)
+    row, cell = grid.nearest_cells(rows, 0.05)
+    assert sorted(zip(row, cell)) == sorted(zip(*np.nonzero(whole <= 0.05)))
+    assert all((np.diff(whole[i, cell[row == i]]) >= 0).all() for i in range(len(rows)))
+
+
+def test_stopping_distance_keeps_recall_with_few_visits():
+    """Partners at the least similarity, in directions that the fit has not seen."""
+    draw = np.random.default_rng(8)
+    rows = unit_rows(draw.normal(size=(5000, 32)))
+    grid = ProductGrid.fit(rows[:3000], 8)
+    stop = grid.stopping_distance(rows[:3000], 0.93, 0.99)
+    row, cell = grid.nearest_cells(rows[3000:], stop)
+    aside = draw.normal(size=(2000, 32))
+    aside = unit_rows(aside - (aside * rows[3000:]).sum(axis=1)[:, None] * rows[3000:])
+    home = grid.home(0.93 * rows[3000:] + np.sqrt(1 - 0.93 ** 2) * aside)
+    visits = set(zip(row.tolist(), cell.tolist()))
+    assert np.mean([(i, c) in visits for i, c in enumerate(home.tolist())]) > 0.97
+    assert len(row) < 0.35 * 2000 * 64
+    assert grid.stopping_distance(rows, 0.93, 1.0) >= 2 - 2 * 0.93
+    assert grid.stopping_distance(rows[:1], 0.93, 0.99) > 0
+
+
 def test_top_matches_are_exact(spark, rows):
     whole = np.floor(rows * 3)
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, vector array<double>")
