@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -137,18 +138,31 @@ def train_field(inputs: np.ndarray, per_text: np.ndarray, labels: np.ndarray, st
     return LineField(field[:-1], float(field[-1]))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        rows = [line_features(data[offsets[i]:offsets[i + 1]], offsets[i:i + 2] - offsets[i])[0].tobytes()
-                for i in range(len(batch))]
-        yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())],
-                                         ["quality", "lines"])
+def line_window(features: np.ndarray, text: np.ndarray, most: int) -> np.ndarray:
+    """At most ``most`` neighbouring lines of a text, from a place that its content decides."""
+    spare = len(features) - most
+    first = crc32(text) % (spare + 1) if spare > 0 else 0
+    return features[first:first + most]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> LineField:
+def _features(most_lines: int):
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            texts = [data[offsets[i]:offsets[i + 1]] for i in range(len(batch))]
+            rows = [line_window(line_features(x, np.array([0, len(x)]))[0], x, most_lines).tobytes() for x in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())],
+                                             ["quality", "lines"])
+    return features
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000,
+                most_lines: int = 1000) -> LineField:
     """Train on at most ``most`` labelled documents, chosen by a hash of ``doc_id``.
 
+    Of a longer text, ``most_lines`` neighbouring lines are used, so that training takes
+    bounded memory and time.  Scoring always reads whole texts.
+
     Documents whose ``crc32(doc_id)`` modulo 4 is 2 are held out and never read
     here.  Labels other than 0 and 1 are ignored.  Without any label, every line's
     chance is one half.
@@ -157,7 +171,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> LineFie
               .select("doc_id", F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "quality").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-            .mapInArrow(_features, "quality int, lines binary").collect())
+            .mapInArrow(_features(most_lines), "quality int, lines binary").collect())
     if not rows:
         return LineField(np.zeros(3 * _WIDTH + 1), 0.0)
     rows.sort(key=lambda r: (r["quality"], bytes(r["lines"])))  # the same weights on every run

@@ -38,15 +38,21 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class TokenLengths(dict):
     """Token counts of pre-tokens: the frequent ones, then those met so far.
 
-    Once ``most`` pre-tokens are held, the cached ones are forgotten.
+    Once ``most`` pre-tokens are held, the cached ones are forgotten.  Those of more
+    than ``longest`` characters are never held: where a text has no spaces, one may be the
+    whole text.
     """
 
+    longest = 100
+
     def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], most: int = 250_000) -> None:
         super().__init__(frequent)
         self.tokenizer, self.frequent, self.most = tokenizer, frequent, most
         self.whole = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> int:
+        if len(piece) > self.longest:
+            return len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if len(self) >= self.most:
             self.clear()
             self.update(self.frequent)
