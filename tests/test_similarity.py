@@ -153,3 +153,13 @@ def test_no_book_recommends_itself(spark):
     assert top.where(F.col("book_id") == F.col("similar_book_id")).count() == 0
     assert top.groupBy("book_id").count().where(F.col("count") != 4).count() == 0
     assert top.select("book_id").distinct().count() == books.count()
+
+
+def test_history_scores_books_with_equal_titles_as_one_class(spark):
+    # Made-up catalogue: 90 books of three titles, too few of each for a common term.
+    books = spark.createDataFrame([(i, f"97800000{i:05d}", f"Title {i % 3}", None, "en", None, None) for i in range(1, 91)], BOOKS)
+    placed = history._classes(books, s.unit_vectors(books).where("df >= 2")).collect()
+    assert {r.class_id for r in placed} == {1, 2, 3}
+    assert sorted(r.place for r in placed if r.class_id == 2) == list(range(1, 31))
+    loans = spark.createDataFrame([(1, _t(1), 1, 9), (2, _t(2), 7, 9)], LOANS)
+    assert [r.book_id for r in history.recommend_from_history(loans, books).orderBy("rank").collect()] == [4, 10, 13, 16]
