@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import history
+from shelfmark.operators import history, nearest
 from shelfmark.operators import similarity as s
 from shelfmark.plans import recommend
 from shelfmark.schemas import BOOKS, LOANS
@@ -158,8 +158,18 @@ def test_no_book_recommends_itself(spark):
 def test_history_scores_books_with_equal_titles_as_one_class(spark):
     # Made-up catalogue: 90 books of three titles, too few of each for a common term.
     books = spark.createDataFrame([(i, f"97800000{i:05d}", f"Title {i % 3}", None, "en", None, None) for i in range(1, 91)], BOOKS)
-    placed = history._classes(books, s.unit_vectors(books).where("df >= 2")).collect()
+    placed = nearest.book_classes(books, s.unit_vectors(books).where("df >= 2")).collect()
     assert {r.class_id for r in placed} == {1, 2, 3}
     assert sorted(r.place for r in placed if r.class_id == 2) == list(range(1, 31))
     loans = spark.createDataFrame([(1, _t(1), 1, 9), (2, _t(2), 7, 9)], LOANS)
     assert [r.book_id for r in history.recommend_from_history(loans, books).orderBy("rank").collect()] == [4, 10, 13, 16]
+
+
+def test_similar_books_are_found_once_for_seeds_alike(spark, monkeypatch):
+    # Made-up catalogue: 90 books of three titles.
+    books = spark.createDataFrame([(i, f"97800000{i:05d}", f"Title {i % 3}", None, "en", None, None) for i in range(1, 91)], BOOKS)
+    searched = []
+    monkeypatch.setattr(s, "closest_books", lambda users, *rest: searched.append(users.count()) or nearest.closest_books(users, *rest))
+    top = s.top_similar(s.unit_vectors(books), books.select("book_id"), books.select(F.col("book_id").alias("seed")))
+    assert [r.book_id for r in top.where("seed = 4").orderBy("rank").collect()] == [1, 7, 10, 13]
+    assert searched == [3]
