@@ -65,6 +65,23 @@ def test_blocked_pairs_equal_unblocked(spark):
     assert whole == blocked
 
 
+def test_pairs_are_not_shuffled(spark):
+    """Only postings are exchanged or kept, however many pairs share several terms."""
+    books = spark.createDataFrame([(i, None, f"Lantern, Part {i % 3}", 2000, "en" if i % 4 else "de", None, None)
+                                   for i in range(1, 40)], BOOKS)
+    scores = s.pairwise_scores(s.unit_vectors(books), block_df=8)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "LeftAnti" not in plan and plan.count("Join") == 2
+    weights = {}
+    for row in s.unit_vectors(books).collect():
+        weights.setdefault(row["book_id"], {})[row["term"]] = row["weight"]
+    expected = {(a, b): sum(x * weights[b].get(t, 0) for t, x in weights[a].items())
+                for a in weights for b in weights if a < b and weights[a].keys() & weights[b].keys()}
+    rows = scores.collect()
+    assert len(rows) == len(expected)
+    assert {(r.book_a, r.book_b): r.score for r in rows} == pytest.approx(expected)
+
+
 def test_recommendations(small):
     books, loans = small
     got = {}
