@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.plans.catalog import current_catalogue, load_isbn_file
@@ -125,3 +126,29 @@ def test_isbn_lists_are_numbered_by_path(spark):
             file.write("\n".join(lines) + "\n")
     rows = read_isbn_list(spark, folder).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in rows] == [(1, "1"), (2, "2"), (3, "3"), (4, "4" * 50)]
+
+
+def _loans_a_minute_apart(spark, n=400):
+    return spark.range(n).selectExpr("id % 3 AS book_id", "timestamp_seconds(1704067200 + id * 37) AS loan_ts",
+                                     "timestamp_seconds(1704067200 + id * 37 + id % 7 * 200) AS arrival_ts",
+                                     "0 AS msg_partition", "id AS msg_offset")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("size,slide,minutes", [("5 minutes", "1 minute", 5), ("5 minutes", "2 minutes", 5), ("4 minutes", "2 minutes", 4)])
+def test_sliding_counts_do_not_copy_events(spark, size, slide, minutes):
+    events = _loans_a_minute_apart(spark)
+    counts = windows.window_loan_counts(events, size, slide)
+    assert "Expand" not in _plan(counts)
+    step = int(slide.split()[0]) * 60
+    expected = {}
+    for row in events.selectExpr("book_id", "unix_seconds(loan_ts) AS t").collect():
+        for start in range(row.t - row.t % step, row.t - minutes * 60, -step):
+            n, last = expected.get((start, row.book_id), (0, 0))
+            expected[start, row.book_id] = n + 1, max(last, row.t)
+    got = counts.selectExpr("unix_seconds(window_start) AS s", "book_id", "loan_count", "unix_seconds(last_loan_ts) AS t").collect()
+    assert len(got) == len(expected)
+    assert {(r.s, r.book_id): (r.loan_count, r.t) for r in got} == expected
