@@ -152,3 +152,15 @@ def test_sliding_counts_do_not_copy_events(spark, size, slide, minutes):
     got = counts.selectExpr("unix_seconds(window_start) AS s", "book_id", "loan_count", "unix_seconds(last_loan_ts) AS t").collect()
     assert len(got) == len(expected)
     assert {(r.s, r.book_id): (r.loan_count, r.t) for r in got} == expected
+
+
+def test_late_counts_do_not_copy_events(spark):
+    events = _loans_a_minute_apart(spark).selectExpr("*", "timestampadd(SECOND, msg_offset % 11 * 60 - 120, loan_ts) AS watermark")
+    counts = windows.counts_by_lateness(events)
+    assert "Expand" not in _plan(counts)
+    expected = {}
+    for row in events.selectExpr("book_id", "unix_seconds(loan_ts) AS t", "unix_seconds(watermark) AS w").collect():
+        for start in range(row.t - row.t % 60, row.t - 300, -60):
+            expected.setdefault((start, row.book_id), [0, 0])[start + 300 <= row.w] += 1
+    got = counts.selectExpr("unix_seconds(window_start) AS s", "*").collect()
+    assert {(r.s, r.book_id): [r.counted_count, r.dropped_count] for r in got} == expected
