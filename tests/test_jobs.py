@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import windows
 from shelfmark.plans.catalog import current_catalogue, load_isbn_file
 from shelfmark.plans.popularity import current_ledger, ingest_loans, lend
 from shelfmark.sources.files import read_isbn_list
@@ -164,3 +165,11 @@ def test_late_counts_do_not_copy_events(spark):
             expected.setdefault((start, row.book_id), [0, 0])[start + 300 <= row.w] += 1
     got = counts.selectExpr("unix_seconds(window_start) AS s", "*").collect()
     assert {(r.s, r.book_id): [r.counted_count, r.dropped_count] for r in got} == expected
+
+
+def test_kpi_merge_does_not_copy_events(spark):
+    events = _loans_a_minute_apart(spark)
+    kpi = spark.createDataFrame([(0, 9, None), (7, 2, None)], "book_id bigint, loan_count bigint, last_loan_ts timestamp")
+    merged = windows.merge_kpi(kpi, windows.window_loan_counts(events))
+    assert "Expand" not in _plan(merged)
+    assert {r.book_id: r.loan_count for r in merged.collect()} == {0: 3, 1: 3, 2: 3, 7: 2}
