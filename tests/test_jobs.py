@@ -173,3 +173,10 @@ def test_kpi_merge_does_not_copy_events(spark):
     merged = windows.merge_kpi(kpi, windows.window_loan_counts(events))
     assert "Expand" not in _plan(merged)
     assert {r.book_id: r.loan_count for r in merged.collect()} == {0: 3, 1: 3, 2: 3, 7: 2}
+
+
+def test_top_books_do_not_copy_events(spark):
+    books = spark.createDataFrame([(0, "Night Ferry")], "book_id bigint, title string")
+    top = windows.top_books_per_window(windows.window_loan_counts(_loans_a_minute_apart(spark)), books, k=1)
+    assert "Expand" not in _plan(top)
+    assert top.count() == top.select("window_start").distinct().count() > 200
