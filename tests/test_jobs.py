@@ -180,3 +180,9 @@ def test_top_books_do_not_copy_events(spark):
     top = windows.top_books_per_window(windows.window_loan_counts(_loans_a_minute_apart(spark)), books, k=1)
     assert "Expand" not in _plan(top)
     assert top.count() == top.select("window_start").distinct().count() > 200
+
+
+def test_peak_windows_do_not_copy_events(spark):
+    peaks = windows.peak_window_per_book(windows.window_loan_counts(_loans_a_minute_apart(spark)))
+    assert "Expand" not in _plan(peaks)
+    assert {r.book_id: r.loan_count for r in peaks.collect()} == {0: 3, 1: 3, 2: 3}
