@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.operators import borrowing
 from shelfmark.operators.borrowing import also_borrowed
 from shelfmark.operators.loan_events import accepted_loan_events
 from shelfmark.operators.windows import window_loan_counts
@@ -181,6 +182,17 @@ def test_also_borrowed_with_members_who_borrowed_most_books(spark, busiest):
     assert {tuple(r) for r in also_borrowed(loans, busiest=busiest).collect()} == expected
 
 
+def test_books_with_one_common_borrower_are_not_kept_as_pairs(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(borrowing, "materialize", lambda df, real=borrowing.materialize: kept.append(real(df)) or kept[-1])
+    owned = [(u, b) for u in range(1, 9) for b in range(10 * u, 10 * u + 10)] + [(9, 10), (9, 11), (9, 20)]
+    loans = spark.createDataFrame(owned, "user_id long, book_id long")
+    best = also_borrowed(loans, busiest=1).where("book_id = 10").orderBy("rank").collect()
+    assert [(r.other_book_id, r.shared_members) for r in best] == [(11, 2), (12, 1), (13, 1), (14, 1)]
+    pairs = [tuple(r) for df in kept if "shared" in df.columns for r in df.collect()]
+    assert pairs == [(10, 11, 2)]
+
+
 def test_live_recommendations_know_new_books_and_loans(spark, tmp_path):
     books = spark.createDataFrame([(b, f"97800000000{b:02d}", f"Wolf, moon {b % 3}", None, "en", None, None)
                                    for b in range(1, 8)], BOOKS)
