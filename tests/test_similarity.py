@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import history, nearest
+from shelfmark.operators import borrowing, history, nearest
 from shelfmark.operators import similarity as s
 from shelfmark.plans import recommend
 from shelfmark.schemas import BOOKS, LOANS
@@ -164,6 +164,18 @@ def test_held_out_loans_influence_no_recommendation(spark, small):
     assert before[1, "also_borrowed"] == (3, [])
 
 
+def test_trials_keep_only_books_with_several_common_borrowers_as_pairs(spark, small, monkeypatch):
+    books, _ = small
+    kept = []
+    monkeypatch.setattr(borrowing, "materialize", lambda df, real=borrowing.materialize: kept.append(real(df)) or kept[-1])
+    # Made-up members with their books in order; the last one of each is held out.  The first ten are set apart.
+    shelves = [(100, 101, 102, 103, 104)] * 10 + [(1, 2, 3), (1, 2, 4), (2, 5, 6), (1, 4)]
+    loans = spark.createDataFrame([(10 * u + i, _t(i), b, u) for u, shelf in enumerate(shelves, 1) for i, b in enumerate(shelf)], LOANS)
+    rows = {r.user_id: r.recommended for r in recommend.next_book_trials(loans, books).where("method = 'also_borrowed'").collect()}
+    assert [rows[u] for u in (11, 12, 13, 14)] == [[1, 5], [1, 5], [2], [2]]
+    assert [tuple(r) for df in kept if "shared" in df.columns for r in df.collect()] == [(1, 2, 2)]
+
+
 def test_no_book_recommends_itself(spark):
     books = Library(spark, os.path.join(data_dir(), "sf0.001")).books
     top = recommend.top_similar_books(spark, os.path.join(data_dir(), "sf0.001"))
