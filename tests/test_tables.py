@@ -2,11 +2,14 @@
 
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.operators.ordering import assign_ids, next_ids
 from shelfmark.plans import ledger, loan_topic, recommend
+from shelfmark.session import materialize
 from shelfmark.sources.files import init_tables, read_isbn_list
 from shelfmark.sources.tables import Library
 from shelfmark.sources.versioned import VersionedTable
@@ -83,3 +86,27 @@ def test_scans_read_only_needed_columns(spark):
         or "river" in plan
     top = ledger.top_loaned_books(spark, os.path.join(data_dir(), "sf0.001"))
     assert "ReadSchema: struct<book_id:bigint>" in _plan(top)
+
+
+def test_materialize_runs_once_and_leaves_no_shuffle_files(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        runs.add(1)
+        return key
+
+    store = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        blocks = store.getAllBlocks()
+        return {str(blocks.apply(i)) for i in range(blocks.size()) if str(blocks.apply(i)).startswith("shuffle_")}
+
+    before = shuffles()
+    rows = materialize(spark.range(100).groupBy((F.col("id") % 10).alias("key")).count().select(counted("key").alias("key")))
+    deadline = time.time() + 10
+    while shuffles() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert runs.value == 10
+    assert sorted(row.key for row in rows.collect()) == list(range(10))
